@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -61,3 +62,14 @@ def severity_from_cuts(score: Column, cuts: Sequence[tuple[float, str]], default
         cond = score >= F.lit(cut)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
+
+
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of the session and driver zones."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock (NTZ) timestamp."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
