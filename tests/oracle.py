@@ -23,7 +23,7 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 def canon(v):
     """Canonical comparable form of a cell value."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if hasattr(v, "asDict"):
         return tuple(canon(x) for x in v)
