@@ -88,6 +88,65 @@ HEALTH_MESSAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+PATIENTS_SCHEMA = T.StructType([
+    T.StructField("patient_id", T.StringType()), T.StructField("tenant_id", T.StringType()),
+    T.StructField("full_name", T.StringType()), T.StructField("national_id", T.StringType()),
+    T.StructField("birth_date", T.DateType()), T.StructField("age", T.IntegerType()),
+    T.StructField("gender", T.StringType()), T.StructField("blood_type", T.StringType()),
+    T.StructField("bmi", T.DoubleType()), T.StructField("smoking_status", T.StringType()),
+    T.StructField("diabetes", T.IntegerType()), T.StructField("hypertension", T.IntegerType()),
+    T.StructField("phone", T.StringType()), T.StructField("email", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
+ADMISSIONS_SCHEMA = T.StructType([
+    T.StructField("admission_id", T.StringType()), T.StructField("patient_id", T.StringType()),
+    T.StructField("admission_date", T.StringType()), T.StructField("discharge_date", T.StringType()),
+    T.StructField("department", T.StringType()), T.StructField("admission_type", T.StringType()),
+    T.StructField("length_of_stay", T.IntegerType()), T.StructField("icu_required", T.IntegerType()),
+    T.StructField("readmission_flag", T.IntegerType()), T.StructField("mortality_flag", T.IntegerType()),
+    T.StructField("sepsis_flag", T.IntegerType()), T.StructField("tenant_id", T.StringType()),
+    T.StructField("batch_id", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
+DIAGNOSES_SCHEMA = T.StructType([
+    T.StructField("diagnosis_id", T.StringType()), T.StructField("admission_id", T.StringType()),
+    T.StructField("icd_code", T.StringType()), T.StructField("diagnosis_description", T.StringType()),
+    T.StructField("primary_diagnosis", T.BooleanType()),
+])
+
+MEDICATIONS_SCHEMA = T.StructType([
+    T.StructField("medication_id", T.StringType()), T.StructField("admission_id", T.StringType()),
+    T.StructField("medication_name", T.StringType()), T.StructField("dosage", T.StringType()),
+    T.StructField("frequency", T.StringType()), T.StructField("prescribed_date", T.TimestampNTZType()),
+])
+
+LAB_RESULTS_SCHEMA = T.StructType([
+    T.StructField("lab_id", T.StringType()), T.StructField("admission_id", T.StringType()),
+    T.StructField("test_name", T.StringType()), T.StructField("result_value", T.DoubleType()),
+    T.StructField("unit", T.StringType()), T.StructField("test_date", T.TimestampNTZType()),
+    T.StructField("abnormal_flag", T.IntegerType()),
+])
+
+CLINICAL_NOTES_SCHEMA = T.StructType([
+    T.StructField("note_id", T.StringType()), T.StructField("admission_id", T.StringType()),
+    T.StructField("note_type", T.StringType()), T.StructField("note_text", T.StringType()),
+    T.StructField("authored_at", T.TimestampNTZType()),
+])
+
+CLINICAL_SCHEMAS = {
+    "patients": PATIENTS_SCHEMA, "admissions": ADMISSIONS_SCHEMA, "diagnoses": DIAGNOSES_SCHEMA,
+    "medications": MEDICATIONS_SCHEMA, "lab_results": LAB_RESULTS_SCHEMA,
+    "vital_signs": VITAL_SIGNS_SCHEMA, "clinical_notes": CLINICAL_NOTES_SCHEMA,
+}
+
+
+def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a clinical table with its declared schema (no inference)."""
+    return spark.read.schema(CLINICAL_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 STREAM_SCHEMAS = {
     "vital_signs": VITAL_SIGNS_SCHEMA,
     "access_logs": ACCESS_LOGS_SCHEMA,
