@@ -73,3 +73,14 @@ def ntz_literal(value: dt.datetime | str) -> Column:
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock (NTZ) timestamp."""
     return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
+
+
+def wallclock_to_instant(ts: Column) -> Column:
+    """TIMESTAMP_NTZ wall clock (UTC) to the TIMESTAMP instant it names, for
+    event-time operators (watermarks, windows) that need instants."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts).cast("timestamp")
+
+
+def instant_to_wallclock(ts: Column) -> Column:
+    """TIMESTAMP instant back to its UTC wall clock as TIMESTAMP_NTZ."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))

@@ -154,10 +154,25 @@ STREAM_SCHEMAS = {
 }
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with its declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).format("parquet")
+    """Read a table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed file by file as files
+    arrive; a table stored as one file is picked from its folder by name.
+    """
+    schema = STREAM_SCHEMAS.get(name) or CLINICAL_SCHEMAS[name]
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir.rstrip("/"))
