@@ -22,7 +22,8 @@ def rate_window_counts(logs: DataFrame, window_us: int = MINUTE_US) -> DataFrame
     window (t - window, t], the request and its same-instant peers included.
 
     Skew-safe: rows are bucketed by key and window-length time slot, and each
-    slot also receives the previous slot's rows as context.  A window partition
+    row is also emitted once more into the next slot as context (one scan,
+    two rows per request).  A window partition
     therefore holds at most two slots of one key's traffic, however hot the key
     (one client may send a third of all requests), instead of its whole
     history.
@@ -30,14 +31,15 @@ def rate_window_counts(logs: DataFrame, window_us: int = MINUTE_US) -> DataFrame
     base = (logs.where(~F.col("resource").isin(RATE_EXEMPT_PATHS))
             .select("log_id", "logged_at", "resource",
                     client_key(F.col("ip_address")).alias("ip_address"),
-                    epoch_micros(F.col("logged_at")).alias("_us"))
-            .withColumn("_slot", F.floor(F.col("_us") / F.lit(window_us))))
-    probes = base.withColumn("_probe", F.lit(True))
-    context = (base.withColumn("_slot", F.col("_slot") + 1)
-               .withColumn("_probe", F.lit(False)))
+                    epoch_micros(F.col("logged_at")).alias("_us")))
+    slot = F.floor(F.col("_us") / F.lit(window_us))
+    roles = F.array(F.struct(slot.alias("s"), F.lit(True).alias("p")),
+                    F.struct((slot + 1).alias("s"), F.lit(False).alias("p")))
+    both = base.select("*", F.explode(roles).alias("_r")).select(
+        "*", F.col("_r.s").alias("_slot"), F.col("_r.p").alias("_probe")).drop("_r")
     w = (Window.partitionBy("ip_address", "resource", "_slot").orderBy("_us")
          .rangeBetween(-(window_us - 1), 0))
-    counted = probes.unionByName(context).withColumn("window_count", F.count("*").over(w))
+    counted = both.withColumn("window_count", F.count("*").over(w))
     return counted.where("_probe").drop("_probe", "_slot", "_us")
 
 

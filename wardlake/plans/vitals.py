@@ -112,12 +112,14 @@ def trailing_window(readings: DataFrame, key: str, window_us: int, aggs: list) -
     context.  A partition therefore holds two slots of one key, never a hot
     key's whole history.
     """
-    base = (readings.withColumn("_us", epoch_micros(F.col("recorded_at")))
-            .withColumn("_slot", F.floor(F.col("_us") / F.lit(window_us))))
-    probes = base.withColumn("_probe", F.lit(True))
-    context = base.withColumn("_slot", F.col("_slot") + 1).withColumn("_probe", F.lit(False))
+    base = readings.withColumn("_us", epoch_micros(F.col("recorded_at")))
+    slot = F.floor(F.col("_us") / F.lit(window_us))
+    roles = F.array(F.struct(slot.alias("s"), F.lit(True).alias("p")),
+                    F.struct((slot + 1).alias("s"), F.lit(False).alias("p")))
+    both = base.select("*", F.explode(roles).alias("_r")).select(
+        "*", F.col("_r.s").alias("_slot"), F.col("_r.p").alias("_probe")).drop("_r")
     w = Window.partitionBy(key, "_slot").orderBy("_us").rangeBetween(-window_us, 0)
-    out = probes.unionByName(context)
+    out = both
     for name, agg in aggs:
         out = out.withColumn(name, agg.over(w))
     return out.where("_probe").drop("_probe", "_slot", "_us")
