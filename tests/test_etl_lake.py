@@ -63,3 +63,15 @@ def test_lake_refresh_gold_equals_mart(spark, sf0001, tmp_path):
     assert gold.exceptAll(want).count() == 0 and want.exceptAll(gold).count() == 0
     cat = lake.Catalog(spark, lk).current()
     assert cat.where("layer = 'silver'").count() == 7
+
+
+def test_incremental_refresh_skips_built_tables(spark, sf0001, tmp_path):
+    lk = str(tmp_path / "lake")
+    lake.lake_full_refresh(spark, sf0001, lake_dir=lk)
+    again = {(s.step, s.table_name): s.status for s in lake.lake_incremental_refresh(spark, lk).collect()}
+    assert all(v == "up_to_date" for (step, _), v in again.items() if step == "silver")
+    assert not any(step == "gold" for step, _ in again)
+    landed = lake.lake_incremental_refresh(spark, lk, data_dir=sf0001, landing_date="2025-01-02").collect()
+    assert {s.status for s in landed if s.step == "silver"} == {"committed"}
+    status = lake.lake_status(spark, lk).where("layer = 'silver'").collect()
+    assert {r.version for r in status} == {2}

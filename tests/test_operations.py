@@ -76,3 +76,19 @@ def test_run_health_from_etl_log(spark, sf0001, tmp_path):
     later = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=3)).replace(tzinfo=None).isoformat(sep=" ")
     health = {r.mode: r for r in op.run_health(log, later).collect()}
     assert health["incremental"].last_success is not None and health["incremental"].stale
+
+
+def test_exports_and_raw_landing(spark, sf001, tmp_path):
+    from wardlake.plans import scores
+    alerts = scores.model_alerts(spark, sf001)
+    out = str(tmp_path / "csv")
+    op.export_alerts_csv(alerts, out, ["critical"])
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == alerts.where("severity = 'critical'").count()
+    arch = str(tmp_path / "archive")
+    from wardlake.plans import dashboards
+    op.archive_report(spark, dashboards.weekly_tenant_report(spark, sf001), arch)
+    op.archive_report(spark, dashboards.weekly_tenant_report(spark, sf001), arch)
+    assert spark.read.parquet(arch).count() == 2
+    landed = op.land_raw_files(spark, f"{sf001}/legal_holds.parquet", str(tmp_path / "lake"), "holds", "2025-01-01")
+    assert landed.count() == 1

@@ -79,24 +79,30 @@ class Catalog:
         self.spark = spark
         self.path = f"{lake_dir}/_catalog"
 
-    def register(self, layer: str, table: str, version: int, path: str, rows: int) -> None:
+    def register(self, layer: str, table: str, version: int, path: str, rows: int,
+                 source_batch: str | None = None) -> None:
         self.spark.createDataFrame(
-            [(layer, table, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(layer, table, version, path, rows, source_batch,
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "layer string, table_name string, version int, path string, row_count bigint, "
-            "committed_at timestamp_ntz").write.mode("append").parquet(self.path)
+            "source_batch string, committed_at timestamp_ntz").write.mode("append").parquet(self.path)
 
     def current(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame(
+                [], "layer string, table_name string, version int, path string, row_count bigint, "
+                    "source_batch string, committed_at timestamp_ntz")
         log = self.spark.read.parquet(self.path)
-        best = F.max(F.struct("version", "path", "row_count", "committed_at")).alias("c")
+        best = F.max(F.struct("version", "path", "row_count", "source_batch", "committed_at")).alias("c")
         return log.groupBy("layer", "table_name").agg(best).select("layer", "table_name", "c.*")
 
 
 def commit_table(spark: SparkSession, catalog: Catalog, lake_dir: str, layer: str, table: str,
-                 df: DataFrame) -> tuple[int, int]:
+                 df: DataFrame, source_batch: str | None = None) -> tuple[int, int]:
     store = VersionedTable(spark, f"{lake_dir}/{layer}/{table}")
     version = store.commit(df)
     rows = store.read(version).count()
-    catalog.register(layer, table, version, f"{store.path}/v={version}", rows)
+    catalog.register(layer, table, version, f"{store.path}/v={version}", rows, source_batch)
     return version, rows
 
 
@@ -120,7 +126,8 @@ def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None =
         snap = latest_snapshot(spark.read.parquet(path))
         cleaner = CLEANERS.get(table)
         frame = cleaner(snap) if cleaner else snap
-        version, rows = commit_table(spark, catalog, lake_dir, "silver", table, frame)
+        version, rows = commit_table(spark, catalog, lake_dir, "silver", table, frame,
+                                     latest_landing(spark.read.parquet(path)))
         silver[table] = VersionedTable(spark, f"{lake_dir}/silver/{table}").read(version)
         steps.append(("silver", table, rows, version, "committed"))
     bronze_adm = latest_snapshot(spark.read.parquet(bronze_path(lake_dir, source, "admissions")))
@@ -139,3 +146,59 @@ def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def lake_tables(spark: SparkSession, lake_dir: str, layer: str) -> list[str]:
     return list_dirs(spark, f"{lake_dir}/{layer}")
+
+
+def latest_landing(bronze: DataFrame) -> str | None:
+    """Batch id of the latest landing of a bronze table."""
+    row = bronze.agg(F.max(F.struct("dt", "_landed_at", "_batch_id")).alias("k")).collect()[0].k
+    return row["_batch_id"] if row else None
+
+
+def lake_incremental_refresh(spark: SparkSession, lake_dir: str, data_dir: str | None = None,
+                             source: str = "hospital", landing_date: str = "2025-01-01") -> DataFrame:
+    """Optionally land new snapshots (when ``data_dir`` is given), rebuild
+    silver only for tables whose latest bronze landing is not yet built,
+    then rebuild the gold marts when any silver table changed."""
+    catalog = Catalog(spark, lake_dir)
+    steps = []
+    if data_dir is not None:
+        for r in bronze_landing(spark, data_dir, source, landing_date, lake_dir=lake_dir).collect():
+            steps.append(("bronze", r.table_name, r.rows_landed, None, "landed"))
+    built = {r.table_name: r.source_batch for r in catalog.current().where("layer = 'silver'").collect()}
+    changed = False
+    for table in CLINICAL_TABLES:
+        path = bronze_path(lake_dir, source, table)
+        if not path_exists(spark, path):
+            steps.append(("silver", table, 0, None, "skipped_missing"))
+            continue
+        bronze = spark.read.parquet(path)
+        batch = latest_landing(bronze)
+        if built.get(table) == batch:
+            steps.append(("silver", table, None, None, "up_to_date"))
+            continue
+        cleaner = CLEANERS.get(table)
+        snap = latest_snapshot(bronze)
+        version, rows = commit_table(spark, catalog, lake_dir, "silver", table, cleaner(snap) if cleaner else snap,
+                                     batch)
+        steps.append(("silver", table, rows, version, "committed"))
+        changed = True
+    if changed:
+        silver = {r.table_name: spark.read.parquet(r.path)
+                  for r in catalog.current().where("layer = 'silver'").collect()}
+        bronze_adm = latest_snapshot(spark.read.parquet(bronze_path(lake_dir, source, "admissions")))
+        gold = {
+            "admission_summary": admission_summary_frame(bronze_adm, silver["diagnoses"], silver["medications"],
+                                                         silver["lab_results"]),
+            "department_stats": department_stats_frame(bronze_adm),
+            "alert_rollup": reading_alerts(distinct_readings(silver["vital_signs"]))
+            .groupBy("severity", "alert_type").agg(F.count("*").alias("alert_count")),
+        }
+        for name, frame in gold.items():
+            version, rows = commit_table(spark, catalog, lake_dir, "gold", name, frame)
+            steps.append(("gold", name, rows, version, "committed" if rows else "empty"))
+    return spark.createDataFrame(steps, "step string, table_name string, rows bigint, version int, status string")
+
+
+def lake_status(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current version, rows and source landing of every registered table."""
+    return Catalog(spark, lake_dir).current()
