@@ -75,3 +75,18 @@ def test_incremental_refresh_skips_built_tables(spark, sf0001, tmp_path):
     assert {s.status for s in landed if s.step == "silver"} == {"committed"}
     status = lake.lake_status(spark, lk).where("layer = 'silver'").collect()
     assert {r.version for r in status} == {2}
+
+
+def test_merge_operators(spark):
+    from wardlake.operators.merge import insert_new_only, split_counts, upsert
+    target = spark.createDataFrame([("PT001", 10, "x"), ("PT002", 20, "y")], "id string, v int, keep string")
+    batch = spark.createDataFrame([("PT001", 30), ("PT002", 40), ("PT003", 50)], "id string, v int")
+    c = split_counts(target, batch, "id").collect()[0]
+    assert (c.inserted, c.updated) == (1, 2)
+    merged = {r.id: (r.v, r.keep) for r in upsert(target, batch, "id").collect()}
+    assert merged == {"PT001": (30, "x"), "PT002": (40, "y"), "PT003": (50, None)}
+    again = split_counts(upsert(target, batch, "id"), batch, "id").collect()[0]
+    assert (again.inserted, again.updated) == (0, 3)
+    added = insert_new_only(target.select("id", "v"), batch, "id")
+    assert sorted(r.id for r in added.collect()) == ["PT001", "PT002", "PT003"]
+    assert {r.id: r.v for r in added.collect()}["PT001"] == 10

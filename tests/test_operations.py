@@ -92,3 +92,17 @@ def test_exports_and_raw_landing(spark, sf001, tmp_path):
     assert spark.read.parquet(arch).count() == 2
     landed = op.land_raw_files(spark, f"{sf001}/legal_holds.parquet", str(tmp_path / "lake"), "holds", "2025-01-01")
     assert landed.count() == 1
+
+
+def test_scoping_counts_and_thresholds(spark, sf001):
+    from wardlake.plans import scores
+    adm = spark.read.parquet(f"{sf001}/admissions.parquet")
+    assert op.scoped(adm, "tn_aster").where("tenant_id <> 'tn_aster'").count() == 0
+    alerts = scores.model_alerts(spark, sf001)
+    counts = {r.severity: r.alerts for r in op.alert_counts_by_severity(alerts).collect()}
+    assert sum(counts.values()) == alerts.count()
+    acks, _ = op.acknowledge(spark, None, "readmission_risk", alerts.first().admission_id, "nurse1")
+    assert op.active_alerts(alerts, acks).count() <= alerts.count()
+    depts = spark.createDataFrame([("Cardiology",), ("Unknown Ward",), (None,)], "department string")
+    got = {r.department: r.threshold for r in op.threshold_for(op.threshold_table(spark), depts).collect()}
+    assert got == {"Cardiology": 0.75, "Unknown Ward": 0.7, None: 0.7}

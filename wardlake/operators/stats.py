@@ -1,51 +1,10 @@
-"""Descriptive statistics operators: frequencies, rates, cross-tabs, bins."""
+"""Descriptive statistics operators: cross-tabs and equal-width histograms."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.common import nonzero_share, round_half_up
-
-
-def as_text(col_name: str, dtype: str):
-    """Plain text of a value: booleans true/false, numbers in plain decimal."""
-    c = F.col(col_name)
-    if dtype == "boolean":
-        return F.when(c, F.lit("true")).when(~c, F.lit("false"))
-    if dtype in ("float", "double"):
-        return F.regexp_replace(F.format_number(c, 12), ",", "")
-    return c.cast("string")
-
-
-def category_counts(df: DataFrame, column: str, dimension: str) -> DataFrame:
-    """(dimension, value, n) for every non-null value of ``column``."""
-    dtype = dict(df.dtypes)[column]
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(as_text(column, dtype).alias("value")).count()
-            .select(F.lit(dimension).alias("dimension"), "value", F.col("count").alias("n")))
-
-
-def rank_within(df: DataFrame, group: str, order: Sequence) -> DataFrame:
-    """Add ``rank`` = row_number within ``group`` by ``order``.
-
-    The window is partitioned by the group, so it only ever sorts the rows of
-    one already-aggregated dimension.
-    """
-    w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w))
-
-
-def rate_by(df: DataFrame, group: str, flag: str, measure: str) -> DataFrame:
-    """Percent of non-zero among non-null ``flag`` per non-null group value."""
-    return (df.where(F.col(group).isNotNull() & F.col(flag).isNotNull())
-            .groupBy(F.col(group).cast("string").alias("group_value"))
-            .agg(F.count("*").alias("n"), nonzero_share(F.col(flag)).alias("_share"))
-            .select(F.lit(measure).alias("measure"), "group_value", "n",
-                    round_half_up(F.col("_share") * 100, 1).alias("rate_pct")))
-
 
 def crosstab(df: DataFrame, row_col: str, col_col: str, table_name: str) -> DataFrame:
     """Counts of every (row value, column value) pair of values that occur,

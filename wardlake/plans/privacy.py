@@ -270,7 +270,7 @@ def notes_encryption(spark: SparkSession, data_dir: str, secret: str = DEFAULT_S
                      F.count_if(empty).alias("skipped_empty"), F.count_if(done).alias("skipped_encrypted"))
 
 
-NOTES_ENCRYPTION_SQL = """
+NOTES_ENCRYPTION_SQL = r"""
 SELECT count(*) AS notes,
        count(*) FILTER (WHERE note_text IS NOT NULL AND NOT regexp_full_match(note_text, '\s*')
                         AND NOT starts_with(note_text, 'enc:v1:')) AS encrypted,
