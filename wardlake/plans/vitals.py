@@ -24,8 +24,9 @@ HOUR_US = 3_600_000_000
 
 
 def distinct_readings(vitals: DataFrame) -> DataFrame:
-    """One row per vital_id (re-sent copies are identical)."""
-    return vitals.dropDuplicates(["vital_id"])
+    """One row per vital_id: re-sent copies are identical rows, so a distinct
+    over all columns (a hash aggregate on the row) removes them."""
+    return vitals.distinct()
 
 
 def with_news(readings: DataFrame) -> DataFrame:
