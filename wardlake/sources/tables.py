@@ -35,12 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy, cached-by-name access to the tables of one folder."""
+    """Lazy, cached-by-name access to the tables of one folder; ``overrides``
+    replaces named tables by given frames (e.g. a freshly written score log)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = {k: v for k, v in (overrides or {}).items() if v is not None}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
