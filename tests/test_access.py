@@ -27,7 +27,8 @@ def test_rate_breaches_exist_for_burst_client(spark, sf001):
 def test_purge_is_idempotent(spark, sf001, tmp_path):
     out = str(tmp_path / "logs")
     first = a.access_log_purge(spark, sf001, output_dir=out).collect()[0]
-    kept = spark.read.parquet(out)
+    kept = spark.read.parquet(f"{out}/access_logs")
     assert kept.count() == first["kept"]
     again = kept.where(kept.logged_at < first["cutoff"]).count()
     assert again == 0
+    assert spark.read.text(f"{out}/_purge_jobs").count() == 1

@@ -91,3 +91,25 @@ def test_anonymize_keeps_other_rows(spark, sf001):
     assert len(changed) == 3
     assert all(r.full_name is None and r.bmi is None and r.email is None for r in changed)
     assert out.where(F.col("patient_id") == "PT0000000297").count() == 1
+
+
+def test_retention_keeps_held_and_logs(spark, sf001, tmp_path):
+    out = str(tmp_path / "ret")
+    report = {r.category: r for r in pv.retention_purge(spark, sf001, output_dir=out).collect()}
+    for cat, days, col in pv.RETENTION_POLICIES:
+        before = spark.read.parquet(f"{sf001}/{cat}.parquet").count()
+        after = spark.read.parquet(f"{out}/{cat}").count()
+        assert before - after == report[cat].purged
+        assert report[cat].purged == report[cat].due - report[cat].held
+    assert spark.read.text(f"{out}/_deletion_jobs").count() == len(pv.RETENTION_POLICIES)
+
+
+def test_notes_encryption_rewrite_is_idempotent(spark, sf001, tmp_path):
+    out = str(tmp_path / "enc")
+    first = pv.notes_encryption(spark, sf001, output_dir=out).collect()[0]
+    notes = spark.read.parquet(f"{out}/clinical_notes")
+    assert notes.where(F.col("note_text").startswith("enc:v1:")).count() == first.encrypted + first.skipped_encrypted
+    plain = spark.read.parquet(f"{sf001}/clinical_notes.parquet").select("note_id", F.col("note_text").alias("orig"))
+    back = notes.join(plain, "note_id").where(~F.col("orig").startswith("enc:v1:") | F.col("orig").isNull())
+    dec = back.select("orig", decrypt_text(F.col("note_text"), pv.DEFAULT_SECRET).alias("d"))
+    assert dec.where(~F.col("d").eqNullSafe(F.col("orig"))).count() == 0

@@ -12,6 +12,7 @@ from wardlake.functions.common import epoch_micros, ntz_literal
 from wardlake.functions.web import (RATE_EXEMPT_PATHS, attack_flags, client_key,
                                     endpoint_template, phi_patient_id, phi_type, rate_limit,
                                     request_text)
+from wardlake.sources.lake import append_log
 from wardlake.sources.tables import Tables
 
 MINUTE_US = 60_000_000
@@ -243,10 +244,14 @@ def access_log_purge(spark: SparkSession, data_dir: str, as_of: str = "2030-07-0
     logs = Tables(spark, data_dir)["access_logs"]
     cutoff = ntz_literal(purge_cutoff(as_of, days))
     due = F.col("logged_at") < cutoff
-    if output_dir is not None:
-        logs.where(~due).write.mode("overwrite").parquet(output_dir)
-    return logs.agg(F.count_if(due).alias("purged"), F.count_if(~due).alias("kept")) \
+    report = logs.agg(F.count_if(due).alias("purged"), F.count_if(~due).alias("kept")) \
         .select(cutoff.alias("cutoff"), "purged", "kept")
+    if output_dir is not None:
+        logs.where(~due).write.mode("overwrite").parquet(f"{output_dir}/access_logs")
+        r = report.collect()[0]
+        append_log(spark, f"{output_dir}/_purge_jobs", {"table": "access_logs", "cutoff": r.cutoff,
+                                                         "purged": r.purged, "kept": r.kept})
+    return report
 
 
 ACCESS_LOG_PURGE_SQL = """

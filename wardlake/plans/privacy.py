@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.common import ntz_literal, parse_wallclock
 from wardlake.functions.text import (DATE_REDACTED, decade, digits_only, encrypt_text, is_encrypted,
                                      mask_contact, pseudonym, redact_dates)
+from wardlake.sources.lake import append_log
 from wardlake.sources.tables import Tables
 
 # Demonstration secrets for the registered example runs; real runs pass their own.
@@ -52,8 +53,12 @@ def pseudonymize_patients(spark: SparkSession, data_dir: str, salt: str = DEFAUL
                    F.when(F.col("_held").isNull(), F.lit("pseudonymized"))
                    .otherwise(F.lit("refused_legal_hold")).alias("status"))
     if output_dir is not None:
-        out.write.mode("overwrite").parquet(output_dir)
-        return spark.read.parquet(output_dir)
+        out.where(F.col("pseudonym").isNotNull()).select("patient_id", "pseudonym") \
+            .write.mode("overwrite").parquet(f"{output_dir}/pseudonym_map")
+        out.select("patient_id", "status").write.mode("overwrite").parquet(f"{output_dir}/anonymization_status")
+        return spark.read.parquet(f"{output_dir}/anonymization_status").join(
+            spark.read.parquet(f"{output_dir}/pseudonym_map"), "patient_id", "left") \
+            .select("patient_id", "pseudonym", "status")
     return out
 
 
@@ -135,6 +140,11 @@ def erase_patients(spark: SparkSession, data_dir: str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if output_dir is not None:
+        erase.select("patient_id", F.lit("erased").alias("status")) \
+            .write.mode("overwrite").parquet(f"{output_dir}/anonymization_status")
+        append_log(spark, f"{output_dir}/_deletion_jobs",
+                   {"job": "erasure", "rows_deleted": {r.table_name: r.rows_deleted for r in out.collect()}})
     return out
 
 
@@ -206,11 +216,16 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2031-01-01
             F.when(skipped, F.lit(0)).otherwise(F.col("due") - F.col("held")).cast("bigint").alias("purged"),
             F.when(skipped, F.lit("skipped_hold")).otherwise(F.lit("purged")).alias("status")))
         if output_dir is not None:
-            kept = df.where(~(ts < cutoff) | ts.isNull()).unionByName(held_rows)
+            not_due = ~F.coalesce(ts < cutoff, F.lit(False))
+            skipped_now = summary.collect()[0].s == 1
+            kept = df if skipped_now else df.where(not_due).unionByName(held_rows)
             kept.write.mode("overwrite").parquet(f"{output_dir}/{category}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if output_dir is not None:
+        for r in out.collect():
+            append_log(spark, f"{output_dir}/_deletion_jobs", {"job": "retention", **r.asDict()})
     return out
 
 
@@ -264,10 +279,13 @@ def notes_encryption(spark: SparkSession, data_dir: str, secret: str = DEFAULT_S
     text = F.col("note_text")
     empty = text.isNull() | text.rlike(r"^\s*$")
     done = ~empty & is_encrypted(text)
+    report = notes.agg(F.count("*").alias("notes"), F.count_if(~empty & ~done).alias("encrypted"),
+                       F.count_if(empty).alias("skipped_empty"), F.count_if(done).alias("skipped_encrypted"))
     if output_dir is not None:
-        notes.withColumn("note_text", encrypt_text(text, secret)).write.mode("overwrite").parquet(output_dir)
-    return notes.agg(F.count("*").alias("notes"), F.count_if(~empty & ~done).alias("encrypted"),
-                     F.count_if(empty).alias("skipped_empty"), F.count_if(done).alias("skipped_encrypted"))
+        notes.withColumn("note_text", encrypt_text(text, secret)).write.mode("overwrite").parquet(
+            f"{output_dir}/clinical_notes")
+        append_log(spark, f"{output_dir}/_encryption_jobs", report.collect()[0].asDict())
+    return report
 
 
 NOTES_ENCRYPTION_SQL = r"""

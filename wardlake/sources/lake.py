@@ -64,3 +64,15 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/v={version}")
         return version
+
+
+def append_log(spark: SparkSession, path: str, record: dict) -> None:
+    """Append one JSON record (a job or status log row) to a text log."""
+    import json
+    spark.createDataFrame([(json.dumps(record, default=str),)], "record string").write.mode("append").text(path)
+
+
+def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` (replacing it) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
