@@ -25,3 +25,23 @@ def test_odd_tables(spark):
                      ["admission_id"])
     assert_same_rows(m.validation_report(spark, odd), duck_frame(odd, m.VALIDATION_REPORT_SQL),
                      ["table_name", "rule", "column_name"])
+
+
+def test_writes_and_registry(spark, sf0001, tmp_path):
+    from wardlake.plans import dashboards, usage
+    from wardlake.sources.lake import Catalog
+    out = str(tmp_path / "gold")
+    g = m.gold_admission_summary(spark, sf0001, out)
+    assert g.count() == m.gold_admission_summary(spark, sf0001).count()
+    m.gold_department_stats(spark, sf0001, out)
+    lk = str(tmp_path / "lake")
+    m.silver_admissions(spark, sf0001, lk)
+    m.silver_admissions(spark, sf0001, lk)
+    cur = Catalog(spark, lk).current().collect()
+    assert [(r.layer, r.table_name, r.version) for r in cur] == [("silver", "admissions", 2)]
+    summ = str(tmp_path / "usage")
+    first = usage.usage_monthly_summary(spark, sf0001, summ).count()
+    assert usage.usage_monthly_summary(spark, sf0001, summ).count() == first
+    arch = str(tmp_path / "arch")
+    dashboards.weekly_tenant_report(spark, sf0001, archive_dir=arch)
+    assert spark.read.parquet(arch).count() == 1

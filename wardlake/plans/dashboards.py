@@ -18,6 +18,7 @@ from wardlake.functions.common import (nonzero_share, parse_wallclock, right_clo
 from wardlake.operators.latest import current_admissions, latest_score
 from wardlake.operators.stats import crosstab, equal_width_histogram
 from wardlake.plans.sql_common import CURRENT_ADMISSIONS_CTE, parsed_date
+from wardlake.sources.lake import archive_rows
 from wardlake.sources.tables import CLINICAL_TABLES, Tables
 
 
@@ -600,9 +601,9 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_tenant_report(spark: SparkSession, data_dir: str, tenant_id: str = "tn_aster",
-                         ref_date: str = "2024-06-05") -> DataFrame:
+                         ref_date: str = "2024-06-05", archive_dir: str | None = None) -> DataFrame:
     """Weekly metrics of one tenant for the Monday-Sunday week before the one
-    holding ``ref_date``."""
+    holding ``ref_date``; with ``archive_dir`` the report row is archived."""
     t = Tables(spark, data_dir)
     cur = current_admissions(t["admissions"], ["admission_id", "patient_id", "tenant_id",
                                                "admission_date", "length_of_stay",
@@ -629,12 +630,15 @@ def weekly_tenant_report(spark: SparkSession, data_dir: str, tenant_id: str = "t
         F.slice(F.sort_array(F.collect_list(F.when(_is("dept"), F.struct(
             (-F.col("n")).alias("k"), F.col("department").alias("department"),
             F.col("n").alias("admissions"))))), 1, 10).alias("_top"))
-    return agg.select(F.lit(tenant_id).alias("tenant_id"), week_start.alias("week_start"),
-                      week_end.alias("week_end"), "admissions", "avg_length_of_stay",
-                      "readmission_pct", "distinct_patients",
-                      F.transform("_top", lambda e: F.struct(e["department"].alias("department"),
-                                                             e["admissions"].alias("admissions")))
-                      .alias("top_departments"))
+    report = agg.select(F.lit(tenant_id).alias("tenant_id"), week_start.alias("week_start"),
+                        week_end.alias("week_end"), "admissions", "avg_length_of_stay",
+                        "readmission_pct", "distinct_patients",
+                        F.transform("_top", lambda e: F.struct(e["department"].alias("department"),
+                                                               e["admissions"].alias("admissions")))
+                        .alias("top_departments"))
+    if archive_dir is not None:
+        archive_rows(spark, report, archive_dir, "weekly")
+    return report
 
 
 WEEKLY_TENANT_REPORT_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.plans.marts import (CLEANERS, admission_summary_frame, department_stats_frame)
 from wardlake.plans.vitals import distinct_readings, reading_alerts
 from wardlake.session import run_dir
-from wardlake.sources.lake import VersionedTable, path_exists
+from wardlake.sources.lake import Catalog, VersionedTable, commit_table, path_exists
 from wardlake.sources.tables import CLINICAL_TABLES, Tables
 
 LANDING_COLUMNS = ["_landed_at", "_batch_id", "dt"]
@@ -71,41 +71,6 @@ def latest_snapshot(bronze: DataFrame) -> DataFrame:
     return bronze.join(key, ["dt", "_landed_at", "_batch_id"], "left_semi").drop(*LANDING_COLUMNS)
 
 
-class Catalog:
-    """Table registry: an append-only commit log of (layer, table, version,
-    path, rows); the current entry of a table is its highest version."""
-
-    def __init__(self, spark: SparkSession, lake_dir: str):
-        self.spark = spark
-        self.path = f"{lake_dir}/_catalog"
-
-    def register(self, layer: str, table: str, version: int, path: str, rows: int,
-                 source_batch: str | None = None) -> None:
-        self.spark.createDataFrame(
-            [(layer, table, version, path, rows, source_batch,
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "layer string, table_name string, version int, path string, row_count bigint, "
-            "source_batch string, committed_at timestamp_ntz").write.mode("append").parquet(self.path)
-
-    def current(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame(
-                [], "layer string, table_name string, version int, path string, row_count bigint, "
-                    "source_batch string, committed_at timestamp_ntz")
-        log = self.spark.read.parquet(self.path)
-        best = F.max(F.struct("version", "path", "row_count", "source_batch", "committed_at")).alias("c")
-        return log.groupBy("layer", "table_name").agg(best).select("layer", "table_name", "c.*")
-
-
-def commit_table(spark: SparkSession, catalog: Catalog, lake_dir: str, layer: str, table: str,
-                 df: DataFrame, source_batch: str | None = None) -> tuple[int, int]:
-    store = VersionedTable(spark, f"{lake_dir}/{layer}/{table}")
-    version = store.commit(df)
-    rows = store.read(version).count()
-    catalog.register(layer, table, version, f"{store.path}/v={version}", rows, source_batch)
-    return version, rows
-
-
 def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
                       source: str = "hospital", landing_date: str = "2025-01-01") -> DataFrame:
     """Land all raw clinical tables, rebuild silver from the latest bronze

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.common import clip, flag_to_bool, nonzero_share, parse_wallclock
 from wardlake.operators.latest import current_admissions
 from wardlake.plans.sql_common import CURRENT_ADMISSIONS_CTE, parsed_date
+from wardlake.sources.lake import Catalog, VersionedTable, commit_table, overwrite_table
 from wardlake.sources.tables import Tables
 
 BMI_RANGE = (15.0, 45.0)
@@ -69,9 +70,15 @@ def silver_admissions_frame(admissions: DataFrame) -> DataFrame:
     return clean_admissions_frame(current_admissions(admissions))
 
 
-def silver_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per admission from its latest landing."""
-    return silver_admissions_frame(Tables(spark, data_dir)["admissions"])
+def silver_admissions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """One cleaned row per admission from its latest landing.  With
+    ``lake_dir`` it is committed as the next version of the silver admissions
+    table and registered in the lake's table registry."""
+    frame = silver_admissions_frame(Tables(spark, data_dir)["admissions"])
+    if lake_dir is None:
+        return frame
+    version, _ = commit_table(spark, Catalog(spark, lake_dir), lake_dir, "silver", "admissions", frame)
+    return VersionedTable(spark, f"{lake_dir}/silver/admissions").read(version)
 
 
 SILVER_ADMISSIONS_SQL = f"""
@@ -108,11 +115,13 @@ def admission_summary_frame(admissions: DataFrame, diagnoses: DataFrame, medicat
                         for c in ("diagnosis_count", "medication_count", "lab_count")])
 
 
-def gold_admission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_admission_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per current admission with its diagnosis, medication and lab
-    counts (0 when none)."""
+    counts (0 when none); with ``output_dir`` written there as the gold
+    admission_summary table, replacing the previous run."""
     t = Tables(spark, data_dir)
-    return admission_summary_frame(t["admissions"], t["diagnoses"], t["medications"], t["lab_results"])
+    out = admission_summary_frame(t["admissions"], t["diagnoses"], t["medications"], t["lab_results"])
+    return overwrite_table(spark, out, f"{output_dir}/admission_summary") if output_dir else out
 
 
 GOLD_ADMISSION_SUMMARY_SQL = f"""
@@ -134,9 +143,11 @@ def department_stats_frame(admissions: DataFrame) -> DataFrame:
         nonzero_share(F.col("readmission_flag")).alias("readmission_rate"))
 
 
-def gold_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions, mean stay and readmission rate per department as stored."""
-    return department_stats_frame(Tables(spark, data_dir)["admissions"])
+def gold_department_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Admissions, mean stay and readmission rate per department as stored;
+    with ``output_dir`` written there as the gold department_stats table."""
+    out = department_stats_frame(Tables(spark, data_dir)["admissions"])
+    return overwrite_table(spark, out, f"{output_dir}/department_stats") if output_dir else out
 
 
 GOLD_DEPARTMENT_STATS_SQL = f"""

@@ -20,6 +20,7 @@ from wardlake.functions.text import mask_contact
 from wardlake.operators.evaluation import auc_by_group
 from wardlake.operators.latest import current_admissions, latest_by, latest_score
 from wardlake.plans.scores import MODEL_ALERT_COLUMNS, SEVERITIES, model_alerts, outcome_labels
+from wardlake.sources.lake import archive_rows
 from wardlake.sources.tables import Tables
 
 # Severity ranks used by notification routing (higher is more severe).
@@ -255,10 +256,7 @@ def export_alerts_csv(alerts: DataFrame, path: str, severities: Sequence[str] =
 
 def archive_report(spark: SparkSession, report: DataFrame, archive_dir: str, kind: str = "weekly") -> None:
     """Append a report as archive rows (kind, generated time, metrics JSON)."""
-    report.select(F.lit(kind).alias("kind"),
-                  F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("generated_at"),
-                  F.to_json(F.struct(*report.columns)).alias("metrics")) \
-        .write.mode("append").parquet(archive_dir)
+    archive_rows(spark, report, archive_dir, kind)
 
 
 def land_raw_files(spark: SparkSession, source_glob: str, lake_dir: str, table: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.common import round_half_up
 from wardlake.operators.latest import current_admissions, latest_by
+from wardlake.sources.lake import VersionedTable, merge_by_keys
 from wardlake.sources.tables import Tables
 
 # Plan terms: base monthly price and limits per metered quantity.
@@ -27,12 +28,19 @@ def _plan_lookup(plan, table: dict) -> F.Column:
     return F.create_map(*pairs)[plan]
 
 
-def usage_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantity and record count per tenant, month and metric."""
+def usage_monthly_summary(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Quantity and record count per tenant, month and metric.  With
+    ``summary_dir`` the rows are merged by (tenant_id, period_month, metric)
+    into the stored summary table as its next version."""
     u = Tables(spark, data_dir)["usage_records"]
-    return (u.groupBy("tenant_id", F.trunc(F.col("recorded_at").cast("date"), "month").alias("period_month"),
-                      "metric")
-            .agg(F.sum("quantity").alias("total_quantity"), F.count("*").alias("records")))
+    out = (u.groupBy("tenant_id", F.trunc(F.col("recorded_at").cast("date"), "month").alias("period_month"),
+                     "metric")
+           .agg(F.sum("quantity").alias("total_quantity"), F.count("*").alias("records")))
+    if summary_dir is None:
+        return out
+    store = VersionedTable(spark, summary_dir)
+    store.commit(merge_by_keys(store.read(), out, ["tenant_id", "period_month", "metric"]))
+    return store.read()
 
 
 USAGE_MONTHLY_SUMMARY_SQL = """

@@ -9,7 +9,11 @@ and a failed write leaves the previous version in place.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,7 +72,6 @@ class VersionedTable:
 
 def append_log(spark: SparkSession, path: str, record: dict) -> None:
     """Append one JSON record (a job or status log row) to a text log."""
-    import json
     spark.createDataFrame([(json.dumps(record, default=str),)], "record string").write.mode("append").text(path)
 
 
@@ -76,3 +79,52 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the table at ``path`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class Catalog:
+    """Table registry: an append-only commit log of (layer, table, version,
+    path, rows); the current entry of a table is its highest version."""
+
+    def __init__(self, spark: SparkSession, lake_dir: str):
+        self.spark = spark
+        self.path = f"{lake_dir}/_catalog"
+
+    def register(self, layer: str, table: str, version: int, path: str, rows: int,
+                 source_batch: str | None = None) -> None:
+        self.spark.createDataFrame(
+            [(layer, table, version, path, rows, source_batch,
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            "layer string, table_name string, version int, path string, row_count bigint, "
+            "source_batch string, committed_at timestamp_ntz").write.mode("append").parquet(self.path)
+
+    def current(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame(
+                [], "layer string, table_name string, version int, path string, row_count bigint, "
+                    "source_batch string, committed_at timestamp_ntz")
+        log = self.spark.read.parquet(self.path)
+        best = F.max(F.struct("version", "path", "row_count", "source_batch", "committed_at")).alias("c")
+        return log.groupBy("layer", "table_name").agg(best).select("layer", "table_name", "c.*")
+
+
+def commit_table(spark: SparkSession, catalog: Catalog, lake_dir: str, layer: str, table: str,
+                 df: DataFrame, source_batch: str | None = None) -> tuple[int, int]:
+    store = VersionedTable(spark, f"{lake_dir}/{layer}/{table}")
+    version = store.commit(df)
+    rows = store.read(version).count()
+    catalog.register(layer, table, version, f"{store.path}/v={version}", rows, source_batch)
+    return version, rows
+
+
+def archive_rows(spark: SparkSession, report: DataFrame, path: str, kind: str) -> None:
+    """Append a report as archive rows (kind, generated time, metrics JSON)."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    report.select(F.lit(kind).alias("kind"), F.lit(now).cast("timestamp_ntz").alias("generated_at"),
+                  F.to_json(F.struct(*report.columns)).alias("metrics")).write.mode("append").parquet(path)
+
+
+def merge_by_keys(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose keys the batch does not carry, plus the batch."""
+    if stored is None:
+        return batch
+    return stored.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
