@@ -106,3 +106,9 @@ def test_scoping_counts_and_thresholds(spark, sf001):
     depts = spark.createDataFrame([("Cardiology",), ("Unknown Ward",), (None,)], "department string")
     got = {r.department: r.threshold for r in op.threshold_for(op.threshold_table(spark), depts).collect()}
     assert got == {"Cardiology": 0.75, "Unknown Ward": 0.7, None: 0.7}
+
+
+def test_recent_runs(spark):
+    log = spark.createDataFrame([(f"r{i}", "incremental", "success", dt.datetime(2024, 1, 1, i)) for i in range(5)],
+                                "run_id string, mode string, status string, finished_at timestamp_ntz")
+    assert [r.run_id for r in op.recent_runs(log, 2).collect()] == ["r4", "r3"]

@@ -127,6 +127,11 @@ def run_health(run_log: DataFrame, as_of: str, stale_seconds: int = 7200) -> Dat
     return out.withColumn("stale", F.col("last_success").isNull() | (age > stale_seconds))
 
 
+def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most recent runs, newest first."""
+    return run_log.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(n)
+
+
 def read_run_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The ETL run log written by :func:`wardlake.plans.etl.run_etl`."""
     raw = spark.read.text(f"{warehouse_dir}/_etl_runs")
