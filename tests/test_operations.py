@@ -55,6 +55,8 @@ def test_ack_and_ledgers(spark):
     holds = spark.createDataFrame([(1, "PT1", None, "litigation", "legal", dt.datetime(2024, 1, 1), None)],
                                   "hold_id long, patient_id string, data_category string, reason string, "
                                   "placed_by string, placed_at timestamp_ntz, released_at timestamp_ntz")
+    placed = op.place_hold(spark, holds, 2, None, "lab_results", "audit", "legal")
+    assert placed.where("released_at IS NULL").count() == 2
     released = op.release_hold(holds, 1)
     assert released.where("released_at IS NULL").count() == 0
     with pytest.raises(ValueError):

@@ -19,7 +19,7 @@ from wardlake.functions.common import round_half_up
 from wardlake.functions.text import mask_contact
 from wardlake.operators.evaluation import auc_by_group
 from wardlake.operators.latest import current_admissions, latest_by, latest_score
-from wardlake.plans.scores import MODEL_ALERT_COLUMNS, SEVERITIES, model_alerts, outcome_labels
+from wardlake.plans.scores import MODEL_ALERT_COLUMNS, SEVERITIES, outcome_labels
 from wardlake.sources.lake import archive_rows
 from wardlake.sources.tables import Tables
 
@@ -271,8 +271,3 @@ def land_raw_files(spark: SparkSession, source_glob: str, lake_dir: str, table:
     out = files.select("path", "content", "length", F.lit(landing_date).cast("date").alias("dt"))
     out.write.mode("append").partitionBy("dt").parquet(f"{lake_dir}/bronze/raw/{table}")
     return out.select("path", "length")
-
-
-def model_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored-alert counts by severity and type over the model alerts."""
-    return model_alerts(spark, data_dir).groupBy("severity", "alert_type").agg(F.count("*").alias("alerts"))
