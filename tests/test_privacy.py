@@ -12,6 +12,7 @@ CASES = [
     (pv.active_legal_holds, pv.ACTIVE_LEGAL_HOLDS_SQL, ["hold_id"]),
     (pv.contact_masking, pv.CONTACT_MASKING_SQL, ["patient_id"]),
     (pv.notes_encryption, pv.NOTES_ENCRYPTION_SQL, None),
+    (pv.retention_purge, pv.RETENTION_PURGE_SQL, ["category"]),
 ]
 
 

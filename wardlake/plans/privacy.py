@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.common import ntz_literal, parse_wallclock
+from wardlake.plans.sql_common import parsed_date
 from wardlake.functions.text import (DATE_REDACTED, decade, digits_only, encrypt_text, is_encrypted,
                                      mask_contact, pseudonym, redact_dates)
 from wardlake.sources.lake import append_log
@@ -229,6 +230,36 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2031-01-01
     return out
 
 
+def _retention_sql(as_of: str) -> str:
+    parts = []
+    for category, days, col in RETENTION_POLICIES:
+        ts = parsed_date(col) if category == "admissions" else col
+        cutoff = f"(TIMESTAMP '{as_of}' - INTERVAL {days} DAY)"
+        if category in ("admissions", "access_logs"):
+            held = (f"patient_id IN (SELECT patient_id FROM h WHERE patient_id IS NOT NULL "
+                    f"AND (data_category IS NULL OR data_category = '{category}'))")
+        else:
+            held = (f"admission_id IN (SELECT admission_id FROM admissions WHERE patient_id IN "
+                    f"(SELECT patient_id FROM h WHERE patient_id IS NOT NULL "
+                    f"AND (data_category IS NULL OR data_category = '{category}')))")
+        parts.append(f"""SELECT '{category}' AS category, CAST({days} AS INTEGER) AS retention_days,
+       CAST({cutoff} AS TIMESTAMP) AS cutoff,
+       count(*) FILTER (WHERE {ts} < {cutoff}) AS due,
+       count(*) FILTER (WHERE {ts} < {cutoff} AND {held}) AS held0,
+       EXISTS (SELECT 1 FROM h WHERE patient_id IS NULL AND data_category = '{category}') AS skip
+FROM {category}""")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""WITH h AS (SELECT * FROM legal_holds WHERE released_at IS NULL),
+r AS ({body})
+SELECT category, retention_days, cutoff, due, CASE WHEN skip THEN due ELSE held0 END AS held,
+       CASE WHEN skip THEN 0 ELSE due - held0 END AS purged,
+       CASE WHEN skip THEN 'skipped_hold' ELSE 'purged' END AS status
+FROM r"""
+
+
+RETENTION_PURGE_SQL = _retention_sql("2031-01-01 00:00:00")
+
+
 def active_legal_holds(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
     """Holds in force at ``as_of`` and their scope."""
     h = Tables(spark, data_dir)["legal_holds"]
