@@ -13,6 +13,7 @@ CASES = [
     (pv.contact_masking, pv.CONTACT_MASKING_SQL, ["patient_id"]),
     (pv.notes_encryption, pv.NOTES_ENCRYPTION_SQL, None),
     (pv.retention_purge, pv.RETENTION_PURGE_SQL, ["category"]),
+    (pv.erase_patients, pv.ERASE_PATIENTS_SQL, ["table_name"]),
 ]
 
 

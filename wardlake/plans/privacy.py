@@ -149,6 +149,21 @@ def erase_patients(spark: SparkSession, data_dir: str,
     return out
 
 
+def _erase_sql(targets) -> str:
+    parts = [f"SELECT '{t}' AS table_name, count(*) AS rows_deleted FROM {t} WHERE patient_id IN (SELECT patient_id FROM e)"
+             for t in PATIENT_TABLES]
+    parts += [f"SELECT '{t}', count(*) FROM {t} WHERE admission_id IN (SELECT admission_id FROM a)"
+              for t in ADMISSION_CHILD_TABLES]
+    return f"""WITH e AS (SELECT patient_id FROM (VALUES {", ".join(f"('{t}')" for t in targets)}) v(patient_id)
+           WHERE patient_id NOT IN (SELECT patient_id FROM legal_holds
+                                    WHERE released_at IS NULL AND patient_id IS NOT NULL)),
+a AS (SELECT DISTINCT admission_id FROM admissions WHERE patient_id IN (SELECT patient_id FROM e))
+""" + "\nUNION ALL\n".join(parts)
+
+
+ERASE_PATIENTS_SQL = _erase_sql(DEFAULT_TARGETS)
+
+
 def deidentified_export(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT,
                         output_dir: str | None = None) -> DataFrame:
     """Research export of patients: identifiers dropped, ids pseudonymised,
