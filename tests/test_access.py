@@ -32,3 +32,22 @@ def test_purge_is_idempotent(spark, sf001, tmp_path):
     again = kept.where(kept.logged_at < first["cutoff"]).count()
     assert again == 0
     assert spark.read.text(f"{out}/_purge_jobs").count() == 1
+
+
+def test_rate_window_edges(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 59, 999999)
+    # Made-up requests for the test: 11 logins at one instant, one exactly 60 s later,
+    # one 59.999999 s later, and a health check that is never counted.
+    rows = [(i, t0, "/api/v1/auth/login", "10.0.0.1") for i in range(11)]
+    rows += [(20, t0 + dt.timedelta(seconds=60), "/api/v1/auth/login", "10.0.0.1"),
+             (21, t0 + dt.timedelta(seconds=59, microseconds=999999), "/api/v1/auth/login", "10.0.0.1"),
+             (22, t0, "/health", "10.0.0.1"), (23, t0, "/api/v1/auth/login", None)]
+    logs = spark.createDataFrame(rows, "log_id long, logged_at timestamp_ntz, resource string, ip_address string")
+    got = {r.log_id: r.window_count for r in a.rate_window_counts(logs).collect()}
+    assert all(got[i] == 11 for i in range(11))
+    assert got[21] == 12 and got[20] == 2 and 22 not in got and got[23] == 1
+    breaches = logs.transform(a.rate_window_counts).where(F.col("window_count") > 10).count()
+    assert breaches == 12
