@@ -53,3 +53,24 @@ def test_trailing_window_spans_slot_boundary(spark):
     out = v.trailing_window(df, "admission_id", 6 * v.HOUR_US, [("n", F.count("*"))])
     got = {r.vital_id: r.n for r in out.collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 1}
+
+
+def test_trailing_window_matches_brute_force(spark):
+    import datetime as dt
+
+    import numpy as np
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up readings for the test: one hot admission over three days, two small ones,
+    # repeated timestamps included.
+    rows = []
+    for i, adm in enumerate(["HOT"] * 400 + ["A"] * 20 + ["B"] * 5):
+        minutes = int(rng.integers(0, 3 * 24 * 60)) if i % 10 else 600
+        rows.append((i, adm, t0 + dt.timedelta(minutes=minutes)))
+    df = spark.createDataFrame(rows, "vital_id long, admission_id string, recorded_at timestamp_ntz")
+    got = {r.vital_id: r.n for r in v.trailing_window(df, "admission_id", 6 * v.HOUR_US,
+                                                      [("n", F.count("*"))]).collect()}
+    six = dt.timedelta(hours=6)
+    for vid, adm, ts in rows:
+        want = sum(1 for _, a2, t2 in rows if a2 == adm and ts - six <= t2 <= ts)
+        assert got[vid] == want, (vid, got[vid], want)
