@@ -49,10 +49,10 @@ def sketches(items: DataFrame) -> DataFrame:
     ``2 ** (c + 1) - 1`` shingles; missing a fifth of them still leaves one of
     the sketch."""
     hashed = _with_shingle_hashes(items.select("item_id", _words(F.col("text")).alias("words"))).select(
-        "item_id", F.sort_array(F.array_distinct("hashes")).alias("hashes")).where(F.size("hashes") > 0)
+        "item_id", F.sort_array(F.array_distinct("hashes")).alias("hashes"))
     size_class = F.floor(F.log2(F.size("hashes")))
     length = F.floor((F.pow(F.lit(2), size_class + 1) - 1) * (1 - CONTAINMENT) + 1e-6).cast("int") + 1
-    return hashed.select("item_id", F.explode(F.slice("hashes", F.lit(1), length)).alias("hash"))
+    return hashed.select("item_id", F.explode_outer(F.slice("hashes", F.lit(1), length)).alias("hash"))
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -65,7 +65,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     highest share; null ids are reported as null; other columns are ignored.
     """
     hashed = _with_shingle_hashes(docs.select("doc_id", _words(F.col("text")).alias("words")))
-    candidates = (hashed.select("doc_id", F.explode("hashes").alias("hash"))
+    # The outer form keeps Spark from filtering on the size of ``hashes``, which
+    # would work them out once more at the scan.
+    candidates = (hashed.select("doc_id", F.explode_outer("hashes").alias("hash"))
                   .join(sketches(items), "hash").select("doc_id", "item_id").distinct())
     found = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids")).withColumnRenamed("doc_id", "found_id")
     texts = (docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
