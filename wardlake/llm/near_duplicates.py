@@ -196,34 +196,70 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def shared_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``node``, ``weight`` of all its shingles, and ``shared``, the weight of
+    those that another text has too: no similarity can rest on more."""
+    table = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, times, offsets = shingles(batch["text"])
+            owner = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(offsets)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].take(owner), pa.array(hashes.astype(np.int64)), pa.array(times * table.value[_bucket(hashes)], pa.float64())],
+                names=["node", "hash", "weight"])
+
+    parts = texts.select("node", "text").mapInArrow(split, "node string, hash long, weight double")
+    owned = parts.groupBy("hash").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.sum("weight").alias("weight"))
+    alone = owned.where("n = 1").groupBy("node").agg(F.sum("weight").alias("alone"))
+    return (parts.groupBy("node").agg(F.sum("weight").alias("weight")).join(alone, "node", "left")
+            .select("node", "weight", (F.col("weight") - F.coalesce("alone", F.lit(0.0))).alias("shared")))
+
+
 def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """Classes of the texts that share a bucket (``key``, ``node``).
 
-    Each bucket's first text is compared with the others.  Where that leaves a
-    bucket in several classes, its next texts are compared with those of other
-    classes, eight times as many in each pass, until every pair in a bucket is
-    either in one class or has been compared.
+    Each bucket's most central text, the one with most company in all its
+    buckets, is compared with the others.  Where that leaves a bucket in several
+    classes, its next texts are compared with those of other classes, eight
+    times as many in each pass, until every pair in a bucket is in one class,
+    has been compared, or has too little shared weight to be similar.
     """
-    first = buckets.groupBy("key").agg(F.min("node").alias("a"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
+    company = buckets.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
+    buckets = stored(buckets.join(company, "node"), "buckets")
+    first = buckets.groupBy("key").agg(F.max(F.struct("company", "node")).alias("first")).select("key", F.col("first.node").alias("a"))
     pairs = buckets.join(first, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
     links = stored(similar(pairs, texts, idf), "similar")
+    classes = components(links)
+
+    def in_split_buckets(members: DataFrame) -> DataFrame:
+        placed = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
+        return placed.join(split, "key")
+
+    members = stored(in_split_buckets(buckets).drop("root"), "open-buckets")
+    weights = shared_weights(texts.join(members.select("node").distinct(), "node"), idf)
+    hopeful = weights.where(F.col("shared") >= SIMILARITY * F.col("weight") - 1e-6)
+    members = stored(members.join(hopeful, "node").withColumn("place", F.expr(
+        "row_number() over (partition by key order by company desc, node desc)")).drop("company"), "open-buckets")
     low, high = 1, 8
     while True:
-        classes = components(links)
-        placed = buckets.join(classes, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
-        split = split.where((F.col("x") != F.col("y")) & (F.col("n") > low + 1)).select("key")
-        # Places in a bucket stay the same from pass to pass.
-        ranked = stored(placed.join(split, "key").select("key", "node", "root", F.expr(
-            "row_number() over (partition by key order by node) - 1").alias("place")), "open-buckets")
-        if ranked.isEmpty():
+        placed = stored(in_split_buckets(members), "open-buckets")
+        if placed.where(F.col("place") > low).isEmpty():
             return classes
-        centre = ranked.where(F.col("place").between(low, high)).select(
-            "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = (ranked.join(centre, "key").where("place > place_a and root != root_a")
-                 .select("a", F.col("node").alias("b")).distinct())
-        links = links.union(stored(similar(pairs, texts, idf), "similar"))
-        low, high = high, high * 8
+        centre = placed.where(F.col("place").between(low, high)).select(
+            "key", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "place", "weight", "shared")])
+        # A similarity s needs a common weight of s / (1 + s) of both weights.
+        enough = F.least("shared", "shared_a") >= SIMILARITY / (1 + SIMILARITY) * (F.col("weight") + F.col("weight_a")) - 1e-6
+        pairs = (placed.join(centre, (placed["key"] == centre["key"]) & (F.col("place") > F.col("place_a"))
+                             & (F.col("root") != F.col("root_a")) & enough)
+                 .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
+        found = stored(similar(pairs, texts, idf), "similar")
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = components(links)
+        low, high = high + 1, high * 8
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -239,7 +275,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = drawn.groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     keys = distinct.select("node", F.col("first.doc_id").alias("doc_id"), F.explode_outer("first.bands").alias("key")).where("key is not null")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = stored(keys.join(shared, "key"), "buckets")
+    buckets = stored(keys.join(shared, "key"), "shared-keys")
     wanted = buckets.select("node", "doc_id").distinct().withColumnRenamed("doc_id", "first_id")
     rows = _nodes(docs).join(wanted, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = stored(rows.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
