@@ -67,3 +67,11 @@ def test_approximate_distinct_patients_within_bound(spark, sf001):
         adm, pat = want[(r.tenant_id, r.month)]
         assert r.admissions == adm
         assert abs(r.distinct_patients - pat) <= math.ceil(0.05 * pat)
+
+
+def test_crosstab_keeps_similar_values_apart(spark):
+    from wardlake.operators.stats import crosstab
+    rows = [("a", "Emergency"), ("a", "emergency"), ("b", "x.y"), ("b", "x.y"), (None, "z"), ("c", None)]
+    got = {(r.row_value, r.col_value): r.n for r in crosstab(spark.createDataFrame(rows, "r string, c string"), "r", "c", "t").collect()}
+    assert got == {("a", "Emergency"): 1, ("a", "emergency"): 1, ("a", "x.y"): 0,
+                   ("b", "Emergency"): 0, ("b", "emergency"): 0, ("b", "x.y"): 2}

@@ -10,22 +10,18 @@ def crosstab(df: DataFrame, row_col: str, col_col: str, table_name: str) -> Data
     """Counts of every (row value, column value) pair of values that occur,
     zeros included.
 
-    A pivot over the pre-aggregated pair counts (its distinct column values are
-    capped by ``spark.sql.pivotMaxValues``) followed by an unpivot: the zero
-    cells come from the pivot's missing entries, never from pairing data rows.
+    The distinct column values, an array aggregated over the pair counts, are
+    exploded per row value, and the counts are joined on: data rows are never
+    paired, and values that differ in case, spaces or dots stay apart.
     """
-    base = (df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-            .select(F.col(row_col).cast("string").alias("row_value"),
-                    F.col(col_col).cast("string").alias("col_value")))
-    counts = base.groupBy("row_value", "col_value").count()
-    wide = counts.groupBy("row_value").pivot("col_value").agg(F.sum("count"))
-    value_cols = [c for c in wide.columns if c != "row_value"]
-    if not value_cols:
-        return base.select(F.lit(table_name).alias("table_name"), "row_value", "col_value",
-                           F.lit(0).cast("bigint").alias("n")).limit(0)
-    long = wide.unpivot(["row_value"], value_cols, "col_value", "n")
-    return long.select(F.lit(table_name).alias("table_name"), "row_value", "col_value",
-                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    counts = (df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
+              .groupBy(F.col(row_col).cast("string").alias("row_value"), F.col(col_col).cast("string").alias("col_value"))
+              .agg(F.count("*").alias("n")))
+    rows = counts.groupBy("row_value").agg(F.lit(1).alias("one"))
+    columns = counts.agg(F.collect_set("col_value").alias("values")).withColumn("one", F.lit(1))
+    cells = rows.join(columns, "one").select("row_value", F.explode("values").alias("col_value"))
+    return cells.join(counts, ["row_value", "col_value"], "left").select(
+        F.lit(table_name).alias("table_name"), "row_value", "col_value", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def equal_width_histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:

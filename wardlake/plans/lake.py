@@ -13,7 +13,7 @@ from wardlake.plans.marts import (CLEANERS, admission_summary_frame, department_
 from wardlake.plans.vitals import distinct_readings, reading_alerts
 from wardlake.session import run_dir
 from wardlake.sources.lake import Catalog, VersionedTable, commit_table, path_exists
-from wardlake.sources.tables import CLINICAL_TABLES, Tables
+from wardlake.sources.tables import CLINICAL_SCHEMAS, CLINICAL_TABLES, Tables
 
 LANDING_COLUMNS = ["_landed_at", "_batch_id", "dt"]
 
@@ -86,6 +86,7 @@ def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None =
     for table in CLINICAL_TABLES:
         path = bronze_path(lake_dir, source, table)
         if not path_exists(spark, path):
+            silver[table] = spark.createDataFrame([], CLINICAL_SCHEMAS[table])
             steps.append(("silver", table, 0, None, "skipped_missing"))
             continue
         snap = latest_snapshot(spark.read.parquet(path))
@@ -130,6 +131,7 @@ def lake_incremental_refresh(spark: SparkSession, lake_dir: str, data_dir: str |
     for table in CLINICAL_TABLES:
         path = bronze_path(lake_dir, source, table)
         if not path_exists(spark, path):
+            silver[table] = spark.createDataFrame([], CLINICAL_SCHEMAS[table])
             steps.append(("silver", table, 0, None, "skipped_missing"))
             continue
         bronze = spark.read.parquet(path)

@@ -24,7 +24,8 @@ def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """
     if name not in CLINICAL_SCHEMAS:
         raise ValueError(f"unsupported table: {name}")
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(f"{csv_dir.rstrip('/')}/{name}.csv")
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+           .option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}.csv"))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     declared = {f.name: f.dataType for f in CLINICAL_SCHEMAS[name].fields}
     cols = []
