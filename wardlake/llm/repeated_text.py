@@ -1,11 +1,16 @@
 """Removal of 50-byte strings that an earlier document already has.
 
-Suffixes of all texts are ordered by their first 50 bytes with a difference
-cover: triples at two of every three positions are sorted and named by rank,
-the names are grouped into triples again, which triples the length they stand
-for, and the remaining suffixes are merged in through the sampled positions
-next to them.  Two positions always have a sampled one at a common distance, so
-equal strings meet under the same names.
+Most text is unique, so texts are first cut into runs of neighbouring starts
+whose 50-byte strings share a fingerprint: the least hash of the shorter strings
+inside.  Equal strings have equal fingerprints, so only runs whose fingerprint
+occurs in several documents matter.  A run that equals one of an earlier
+document goes as a whole; that document's copy stands for it from there on.
+
+The suffixes of the runs that remain are ordered by their first 50 bytes with a
+difference cover: triples of symbols at two of every three positions are sorted
+and named by rank, pairs of names stand for 48 bytes, and the other suffixes are
+merged in through the sampled positions next to them.  Two positions always have
+a sampled one at a common distance, so equal strings meet under the same names.
 """
 
 from __future__ import annotations
@@ -14,73 +19,163 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.common import read_table, stored
 from wardlake.llm.tokens import slices
 
 LENGTH = 50
-# Two names of 27 bytes, 21 bytes apart, cover 48 of the 50.
-NAMED, APART = 27, 21
-
-
-def _sampled_triples(docs: DataFrame) -> DataFrame:
-    """``at`` (positions 1 and 2 of every three), the triple there, the two
-    bytes before it and the two that follow 48 bytes on; no row for texts that
-    are too short."""
+# A fingerprint is the least hash of the 24-byte strings in a 50-byte string.
+GRAM = 24
+# Texts are fingerprinted in blocks of this many starts, and sorted in passages
+# of at most PASSAGE starts.
+BLOCK, PASSAGE = 1 << 18, 4096
+# A symbol is 8 bytes, a triple of symbols 24, and two triples 48.
+SYMBOL, TRIPLE = 8, 24
+
+_BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_POWER, _INVERSE = (np.cumprod(np.full(BLOCK + LENGTH, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint at every start, and running sums from which the hash of
+    any part of ``data`` follows."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * _POWER[:len(data)])])
+    least = (sums[GRAM:] - sums[:-GRAM]) * _INVERSE[:len(sums) - GRAM]
+    least = (least ^ (least >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    least ^= least >> np.uint64(27)
+    covered, wanted = 1, LENGTH - GRAM + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least, sums
+
+
+def _runs(docs: DataFrame) -> DataFrame:
+    """``start`` and ``n`` of each run of starts with one fingerprint
+    (``mark``), and a hash of all bytes that its strings cover (``body``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for i, text in enumerate(batch["text"]):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8).astype(np.int32)
-                if len(data) < LENGTH:
+            size = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+            data, ends = np.frombuffer("".join(batch["text"].to_pylist()).encode(), np.uint8), np.cumsum(size)
+            for block in range(0, len(data) - LENGTH + 1, BLOCK):
+                least, sums = _fingerprints(data[block:block + BLOCK + LENGTH - 1])
+                at = np.arange(len(least))
+                row = np.searchsorted(ends, at + block, side="right")
+                inside = np.flatnonzero(at + block + LENGTH <= ends[row])
+                if not len(inside):
                     continue
-                at = np.flatnonzero(np.arange(len(data) - 2) % 3)
-                padded = np.pad(data, (2, LENGTH))
-                byte = [padded[at + 2 + k] for k in (-2, -1, 0, 1, 2, LENGTH - 2, LENGTH - 1)]
+                least, row = least[inside], row[inside]
+                first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1])))
+                n = np.diff(np.append(first, len(least)))
+                start, row = inside[first], row[first]
+                body = (sums[start + n + LENGTH - 1] - sums[start]) * _INVERSE[start]
+                owner = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch[c][i].as_py()] * len(at), pa.int64()) for c in ("doc", "text_key")]
-                    + [pa.array(at.astype(np.int32)), pa.array(((byte[2] << 16) + (byte[3] << 8) + byte[4]).astype(np.int64)),
-                       pa.array(byte[0] * 256 + byte[1]), pa.array(byte[5] * 256 + byte[6]),
-                       pa.array(np.full(len(at), len(data), np.int32))],
-                    names=["doc", "text_key", "at", "name", "before", "after", "size"])
+                    [batch["doc"].take(owner), batch["text_key"].take(owner), pa.array((start + block - ends[row] + size[row]).astype(np.int32)),
+                     pa.array(n.astype(np.int32)), pa.array(least[first].view(np.int64)), pa.array(body.view(np.int64))],
+                    names=["doc", "text_key", "start", "n", "mark", "body"])
 
-    return docs.select("doc", "text_key", "text").mapInArrow(
-        cut, "doc long, text_key long, at int, name long, before int, after int, size int")
+    return docs.select("doc", "text_key", "text").mapInArrow(cut, "doc long, text_key long, start int, n int, mark long, body long")
 
 
-def _name_triples(rows: DataFrame, length: int) -> DataFrame:
-    """Replace names of ``length`` bytes by names of three times as many.
-    Names follow the order of what they stand for."""
-    inside = Window.partitionBy("doc", "text_key", F.col("at") % 3).orderBy("at")
-    triples = stored(rows.withColumn("second", F.lead("name", length // 3).over(inside))
-                     .withColumn("third", F.lead("name", 2 * length // 3).over(inside)).where("third is not null"), "triples")
-    keys = ["name", "second", "third"]
-    ranks = stored(triples.select(keys).distinct().orderBy(keys).withColumn("rank", F.monotonically_increasing_id()), "names")
-    return triples.join(ranks, keys).drop(*keys).withColumnRenamed("rank", "name")
+def _passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The text of neighbouring ``runs``: ``data`` holds all strings that begin
+    at the ``n`` starts from ``start`` on."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for doc, key, text, spans in zip(*(batch[c] for c in ("doc", "text_key", "text", "spans"))):
+                data = text.as_py().encode()
+                spans = np.array(sorted((s["start"], s["n"]) for s in spans.as_py()))
+                ends = spans.sum(1)
+                first = np.flatnonzero(np.append(True, spans[1:, 0] > ends[:-1]))
+                for low, high in zip(spans[first, 0].tolist(), ends[np.append(first[1:], len(spans)) - 1].tolist()):
+                    rows += [(doc.as_py(), key.as_py(), at, min(PASSAGE, high - at), data[at:min(at + PASSAGE, high) + LENGTH - 1])
+                             for at in range(low, high, PASSAGE)]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                names=["doc", "text_key", "start", "n", "data"])
+
+    spans = runs.groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    return (docs.join(spans, ["doc", "text_key"]).select("doc", "text_key", "text", "spans")
+            .mapInArrow(cut, "doc long, text_key long, start int, n int, data binary"))
+
+
+def _sampled(size: int) -> np.ndarray:
+    """Two of every three positions at which a triple fits."""
+    at = np.arange(size - TRIPLE + 1)
+    return at[at % 3 > 0]
+
+
+def _named_triples(passages: DataFrame) -> DataFrame:
+    """``names`` of the sampled triples of each passage, in order of position.
+    A name is the rank of its triple among all."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for passage, data in zip(batch["passage"].to_pylist(), batch["data"].to_pylist()):
+                at = _sampled(len(data))
+                symbols = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), SYMBOL)
+                symbols = np.ascontiguousarray(symbols).view(">i8").ravel().astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), passage)), pa.array(at.astype(np.int32)),
+                     *(pa.array(symbols[at + k * SYMBOL]) for k in range(3))], names=["passage", "at", "x", "y", "z"])
+
+    triples = passages.select("passage", "data").mapInArrow(cut, "passage long, at int, x long, y long, z long")
+    ranks = stored(triples.select("x", "y", "z").distinct().orderBy("x", "y", "z").withColumn("name", F.monotonically_increasing_id()),
+                   "names")
+    return (triples.join(ranks, ["x", "y", "z"]).groupBy("passage")
+            .agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("named")).select("passage", F.col("named.name").alias("names")))
+
+
+def _strings(passages: DataFrame) -> DataFrame:
+    """Every string of the passages under the names of the sampled positions up
+    to two bytes after its start; ``ends`` are the bytes outside the names."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, data in enumerate(batch["data"].to_pylist()):
+                byte = np.frombuffer(data, np.uint8).astype(np.int32)
+                name = np.zeros(len(data), np.int64)
+                name[_sampled(len(data))] = batch["names"][i].values.to_numpy()
+                for shift in range(3):
+                    start = np.arange(len(data) - LENGTH + 1)
+                    start = start[(start + shift) % 3 > 0]
+                    outside = [*range(shift), *range(shift + 2 * TRIPLE, LENGTH)]
+                    ends = (shift << 16) + (byte[start + outside[0]] << 8) + byte[start + outside[1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(start), batch[c][i].as_py())) for c in ("doc", "passage")]
+                        + [pa.array(start.astype(np.int32)), pa.array(name[start + shift]), pa.array(name[start + shift + TRIPLE]), pa.array(ends)],
+                        names=["doc", "passage", "at", "name", "next", "ends"])
+
+    return (passages.join(_named_triples(passages), "passage").select("doc", "passage", "data", "names")
+            .mapInArrow(merge, "doc long, passage long, at int, name long, next long, ends int"))
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``doc``, ``text_key`` and ``starts``: where strings of 50 bytes begin
-    that also begin in a smaller ``doc``."""
-    rows, length = _sampled_triples(docs), 3
-    while length < NAMED:
-        rows, length = _name_triples(rows, length), 3 * length
-    inside = Window.partitionBy("doc", "text_key", F.col("at") % 3).orderBy("at")
-    pairs = rows.withColumn("next", F.lead("name", APART // 3).over(inside)).where("next is not null")
-    # The string that starts ``shift`` bytes before a sampled position: its
-    # first bytes, the two names, and its last bytes.
-    shifted = pairs.select("doc", "text_key", "at", "size", "name", "next", "before", "after",
-                           F.explode(F.array(*map(F.lit, range(3)))).alias("shift"))
-    head = F.when(F.col("shift") == 2, F.col("before")).when(F.col("shift") == 1, F.col("before") % 256).otherwise(0)
-    tail = F.when(F.col("shift") == 0, F.col("after")).when(F.col("shift") == 1, F.floor(F.col("after") / 256)).otherwise(0)
-    keys = ["shift", "name", "next", "head", "tail"]
-    strings = stored(shifted.select("doc", "text_key", (F.col("at") - F.col("shift")).alias("start"), "size", "shift", "name", "next",
-                                    head.cast("int").alias("head"), tail.cast("int").alias("tail"))
-                     .where((F.col("start") >= 0) & (F.col("start") + LENGTH <= F.col("size"))), "strings")
-    first = strings.groupBy(keys).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    return (strings.join(first, keys).where("doc > first").groupBy("doc", "text_key")
-            .agg(F.collect_set("start").alias("starts")))
+    """``doc``, ``text_key`` and ``spans`` (``start``, ``n``): where strings of
+    50 bytes begin that also begin in a smaller ``doc``."""
+    runs = _runs(docs)
+    several = F.min("doc") < F.max("doc")
+    shared = runs.groupBy("mark").agg(several.alias("shared")).where("shared").select("mark")
+    runs = stored(runs.join(shared, "mark"), "shared-runs")
+    first = stored(runs.groupBy("mark", "body").agg(F.min("doc").alias("first")), "first-runs")
+    rivals = first.groupBy("mark").agg((F.min("first") < F.max("first")).alias("rivals"))
+    placed = runs.join(first, ["mark", "body"])
+    copies = placed.where("doc > first").select("doc", "text_key", "start", "n")
+    unclear = placed.where("doc = first").join(rivals.where("rivals"), "mark")
+    passages = stored(_passages(docs, unclear).withColumn("passage", F.monotonically_increasing_id()), "passages")
+    strings = stored(_strings(passages), "strings")
+    keys = ["name", "next", "ends"]
+    earliest = strings.groupBy(keys).agg(F.min("doc").alias("first"), several.alias("shared")).where("shared").drop("shared")
+    repeated = (strings.join(earliest, keys).where("doc > first").select("passage", "at").distinct()
+                .join(passages.select("passage", "doc", "text_key", "start"), "passage")
+                .select("doc", "text_key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n")))
+    return copies.union(repeated).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -95,27 +190,27 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
                         F.xxhash64(text).alias("text_key"))
-    found = repeated_starts(keyed.select("doc", "text_key", "text").dropDuplicates(["doc", "text_key"]))
+    found = repeated_starts(keyed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for text, starts in zip(batch["text"], batch["starts"]):
+            for text, spans in zip(batch["text"], batch["spans"]):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + LENGTH, -1)
+                if spans.is_valid:
+                    start, n = (spans.values.field(c).to_numpy() for c in ("start", "n"))
+                    np.add.at(edge, start, 1)
+                    np.add.at(edge, start + n + LENGTH - 1, -1)
                 gone = np.cumsum(edge)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1))
-                rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+                runs = int(np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1))
+                rows.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(found, ["doc", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
+    return keyed.join(found, ["doc", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
