@@ -75,3 +75,7 @@ def test_crosstab_keeps_similar_values_apart(spark):
     got = {(r.row_value, r.col_value): r.n for r in crosstab(spark.createDataFrame(rows, "r string, c string"), "r", "c", "t").collect()}
     assert got == {("a", "Emergency"): 1, ("a", "emergency"): 1, ("a", "x.y"): 0,
                    ("b", "Emergency"): 0, ("b", "emergency"): 0, ("b", "x.y"): 2}
+
+
+def test_patient_cards_match_sql(spark, sf001):
+    assert_same_rows(d.patient_summary_cards(spark, sf001), duck_frame(sf001, d.PATIENT_SUMMARY_CARDS_SQL), ["mean_age"])

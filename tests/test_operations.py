@@ -114,3 +114,28 @@ def test_recent_runs(spark):
     log = spark.createDataFrame([(f"r{i}", "incremental", "success", dt.datetime(2024, 1, 1, i)) for i in range(5)],
                                 "run_id string, mode string, status string, finished_at timestamp_ntz")
     assert [r.run_id for r in op.recent_runs(log, 2).collect()] == ["r4", "r3"]
+
+
+def test_registers_match_sql(spark, sf001):
+    assert_same_rows(op.consent_ledger_view(spark, sf001), duck_frame(sf001, op.CONSENT_LEDGER_VIEW_SQL), ["patient_id", "purpose"])
+    assert_same_rows(op.tenant_directory(spark, sf001), duck_frame(sf001, op.TENANT_DIRECTORY_SQL), ["tenant_id"])
+    assert op.tenant_directory(spark, sf001, None).count() == spark.read.parquet(f"{sf001}/tenants.parquet").count()
+
+
+def test_consent_state_on_a_day(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d) for d in range(1, 9)]
+    rows = [(1, "P1", "research", "consent", True, day[0], day[4]), (2, "P1", "research", "Consent", False, day[1], None),
+            (3, "P1", "research", "contract", False, day[6], None), (4, "P1", "teaching", None, True, day[0], None),
+            (5, None, None, "treatment", None, day[0], None)]
+    spark.createDataFrame(rows, "consent_id long, patient_id string, purpose string, lawful_basis string, granted boolean, "
+                                "granted_at timestamp_ntz, revoked_at timestamp_ntz").write.parquet(str(tmp_path / "consent_records.parquet"))
+
+    def state(as_of):
+        found = op.consent_ledger_view(spark, str(tmp_path), as_of).collect()
+        return {r.patient_id: (r.consent_id, r.in_force, r.invalid_records) for r in found}
+
+    assert state(None) == {"P1": (3, False, 1), None: (5, False, 0)}
+    assert state(day[3]) == {"P1": (1, True, 1), None: (5, False, 0)}
+    assert state(day[5])["P1"] == (1, False, 1)
+    assert {(r.consent_id, r.reason) for r in op.invalid_consents(spark, str(tmp_path)).collect()} == {
+        (2, "unknown lawful basis"), (4, "no lawful basis")}

@@ -657,3 +657,22 @@ SELECT 'tn_aster' AS tenant_id, (SELECT ws FROM wk) AS week_start,
        (SELECT coalesce(list({{'department': department, 'admissions': n}} ORDER BY n DESC, department ASC)[1:10], [])
         FROM d) AS top_departments
 """
+
+
+# ---------------------------------------------------------------------------
+# Patient page
+
+def patient_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over all patients: mean age, mean BMI, and the share
+    with diabetes and hypertension in per cent."""
+    return Tables(spark, data_dir)["patients"].agg(
+        round_half_up(F.avg("age"), 1).alias("mean_age"), round_half_up(F.avg("bmi"), 1).alias("mean_bmi"),
+        *[round_half_up(100 * F.avg((F.col(c) != 0).cast("int")), 1).alias(f"{c}_rate_pct") for c in ("diabetes", "hypertension")])
+
+
+PATIENT_SUMMARY_CARDS_SQL = """
+SELECT round(avg(age), 1) AS mean_age, round(avg(bmi), 1) AS mean_bmi,
+       round(100.0 * count(*) FILTER (WHERE diabetes <> 0) / nullif(count(diabetes), 0), 1) AS diabetes_rate_pct,
+       round(100.0 * count(*) FILTER (WHERE hypertension <> 0) / nullif(count(hypertension), 0), 1) AS hypertension_rate_pct
+FROM patients
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import DEFAULT_THRESHOLD, DEPARTMENT_THRESHOLDS, department_threshold
-from wardlake.functions.common import round_half_up
+from wardlake.functions.common import ntz_literal, round_half_up
 from wardlake.functions.text import mask_contact
 from wardlake.operators.evaluation import auc_by_group
 from wardlake.operators.latest import current_admissions, latest_by, latest_score
@@ -204,8 +204,8 @@ FROM x GROUP BY department
 # Consent and legal-hold ledgers
 
 # Lawful bases accepted for a consent record.
-LAWFUL_BASES = ["consent", "contract", "legal_obligation", "vital_interests", "public_task",
-                "legitimate_interests", "healthcare", "research"]
+LAWFUL_BASES = ["consent", "contract", "legal_obligation", "vital_interest", "public_interest", "legitimate_interest", "treatment",
+                "research"]
 
 
 def record_consent(ledger: DataFrame | None, records: DataFrame) -> DataFrame:
@@ -271,3 +271,67 @@ def land_raw_files(spark: SparkSession, source_glob: str, lake_dir: str, table:
     out = files.select("path", "content", "length", F.lit(landing_date).cast("date").alias("dt"))
     out.write.mode("append").partitionBy("dt").parquet(f"{lake_dir}/bronze/raw/{table}")
     return out.select("path", "length")
+
+
+# ---------------------------------------------------------------------------
+# Registers of consent and tenants
+
+def judged_consents(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Consent records granted by ``as_of`` (all by default), with ``reason``:
+    why a record is invalid, null for valid ones."""
+    if as_of is not None:
+        at = ntz_literal(as_of)
+        records = records.where(F.col("granted_at").isNull() | (F.col("granted_at") <= at)) \
+            .withColumn("revoked_at", F.when(F.col("revoked_at") <= at, F.col("revoked_at")))
+    basis = F.col("lawful_basis")
+    return records.withColumn("reason", F.when(basis.isNull(), "no lawful basis").when(~basis.isin(LAWFUL_BASES), "unknown lawful basis"))
+
+
+def invalid_consents(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """``consent_id`` and ``reason`` of the records that decide nothing."""
+    return judged_consents(Tables(spark, data_dir)["consent_records"], as_of).where("reason IS NOT NULL").select("consent_id", "reason")
+
+
+def consent_ledger_view(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Consent per patient and purpose: the latest valid record, whether it is
+    in force, and how many invalid records the pair has."""
+    shown = ["granted_at", "consent_id", "lawful_basis", "granted", "revoked_at"]
+    valid = F.col("reason").isNull()
+    return (judged_consents(Tables(spark, data_dir)["consent_records"], as_of).groupBy("patient_id", "purpose")
+            .agg(F.max(F.when(valid, F.struct(*shown))).alias("last"), F.count_if(~valid).alias("invalid_records"))
+            .where(F.col("last").isNotNull())
+            .select("patient_id", "purpose", "last.consent_id", "last.lawful_basis", "last.granted", "last.granted_at", "last.revoked_at",
+                    (F.coalesce("last.granted", F.lit(False)) & F.col("last.revoked_at").isNull()).alias("in_force"), "invalid_records"))
+
+
+CONSENT_LEDGER_VIEW_SQL = """
+WITH judged AS (
+  SELECT *, coalesce(lawful_basis IN ('consent', 'contract', 'legal_obligation', 'vital_interest', 'public_interest',
+                                      'legitimate_interest', 'treatment', 'research'), false) AS valid
+  FROM consent_records),
+counted AS (SELECT *, count(*) FILTER (WHERE NOT valid) OVER (PARTITION BY patient_id, purpose) AS invalid_records FROM judged)
+SELECT patient_id, purpose, consent_id, lawful_basis, granted, granted_at, revoked_at,
+       coalesce(granted, false) AND revoked_at IS NULL AS in_force, invalid_records
+FROM counted WHERE valid
+QUALIFY row_number() OVER (PARTITION BY patient_id, purpose ORDER BY granted_at DESC NULLS LAST, consent_id DESC NULLS LAST) = 1
+"""
+
+
+def tenant_directory(spark: SparkSession, data_dir: str, status: str | None = "active") -> DataFrame:
+    """Hospitals of a status (None: all) with plan, contact and dashboard
+    settings; settings that a tenant lacks take their defaults."""
+    tenants = Tables(spark, data_dir)["tenants"]
+    if status is not None:
+        tenants = tenants.where(F.col("status") == status)
+    defaults = {"primary_color": F.lit("#0891B2"), "locale": F.lit("fa"), "timezone": F.lit("Asia/Tehran"),
+                "enabled_pages": F.array().cast("array<string>")}
+    return tenants.select("tenant_id", "slug", "name", "plan_id", "status", "contact_email",
+                          *[F.coalesce(f"settings.{c}", default).alias(c) for c, default in defaults.items()], "settings.dashboard_title")
+
+
+TENANT_DIRECTORY_SQL = """
+SELECT tenant_id, slug, name, plan_id, status, contact_email, coalesce(settings.primary_color, '#0891B2') AS primary_color,
+       coalesce(settings.locale, 'fa') AS locale, coalesce(settings.timezone, 'Asia/Tehran') AS timezone,
+       coalesce(settings.enabled_pages, []) AS enabled_pages, settings.dashboard_title AS dashboard_title
+FROM tenants WHERE status = 'active'
+"""
