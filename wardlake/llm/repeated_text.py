@@ -107,24 +107,29 @@ def _passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
             .mapInArrow(cut, "doc long, text_key long, start int, n int, data binary"))
 
 
-def _sampled(size: int) -> np.ndarray:
-    """Two of every three positions at which a triple fits."""
-    at = np.arange(size - TRIPLE + 1)
-    return at[at % 3 > 0]
+def _positions(data: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of a batch of passages, and where ``length`` bytes fit: the
+    place among all bytes, the passage, and the place within it."""
+    size = pc.binary_length(data).to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+    place = np.flatnonzero(at + length <= size[row])
+    return np.frombuffer(b"".join(data.to_pylist()), np.uint8), place, row[place], at[place]
 
 
 def _named_triples(passages: DataFrame) -> DataFrame:
-    """``names`` of the sampled triples of each passage, in order of position.
-    A name is the rank of its triple among all."""
+    """``names`` of the triples at two of every three positions of a passage,
+    in order.  A name is the rank of its triple among all."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for passage, data in zip(batch["passage"].to_pylist(), batch["data"].to_pylist()):
-                at = _sampled(len(data))
-                symbols = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), SYMBOL)
-                symbols = np.ascontiguousarray(symbols).view(">i8").ravel().astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), passage)), pa.array(at.astype(np.int32)),
-                     *(pa.array(symbols[at + k * SYMBOL]) for k in range(3))], names=["passage", "at", "x", "y", "z"])
+        for batch in slices(batches, "data"):
+            data, place, row, at = _positions(batch["data"], TRIPLE)
+            place, row, at = (c[at % 3 > 0] for c in (place, row, at))
+            symbols = np.zeros(max(len(data) - SYMBOL + 1, 0), np.int64)
+            for k in range(SYMBOL):
+                symbols = (symbols << 8) | data[k:k + len(symbols)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["passage"].take(pa.array(row)), pa.array(at.astype(np.int32)),
+                 *(pa.array(symbols[place + k * SYMBOL]) for k in range(3))], names=["passage", "at", "x", "y", "z"])
 
     triples = passages.select("passage", "data").mapInArrow(cut, "passage long, at int, x long, y long, z long")
     ranks = stored(triples.select("x", "y", "z").distinct().orderBy("x", "y", "z").withColumn("name", F.monotonically_increasing_id()),
@@ -137,20 +142,19 @@ def _strings(passages: DataFrame) -> DataFrame:
     """Every string of the passages under the names of the sampled positions up
     to two bytes after its start; ``ends`` are the bytes outside the names."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, data in enumerate(batch["data"].to_pylist()):
-                byte = np.frombuffer(data, np.uint8).astype(np.int32)
-                name = np.zeros(len(data), np.int64)
-                name[_sampled(len(data))] = batch["names"][i].values.to_numpy()
-                for shift in range(3):
-                    start = np.arange(len(data) - LENGTH + 1)
-                    start = start[(start + shift) % 3 > 0]
-                    outside = [*range(shift), *range(shift + 2 * TRIPLE, LENGTH)]
-                    ends = (shift << 16) + (byte[start + outside[0]] << 8) + byte[start + outside[1]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(start), batch[c][i].as_py())) for c in ("doc", "passage")]
-                        + [pa.array(start.astype(np.int32)), pa.array(name[start + shift]), pa.array(name[start + shift + TRIPLE]), pa.array(ends)],
-                        names=["doc", "passage", "at", "name", "next", "ends"])
+        for batch in slices(batches, "data"):
+            data, place, _, at = _positions(batch["data"], TRIPLE)
+            name = np.zeros(len(data), np.int64)
+            name[place[at % 3 > 0]] = batch["names"].flatten().to_numpy()
+            data, place, row, at = _positions(batch["data"], LENGTH)
+            for shift in range(3):
+                chosen = (at + shift) % 3 > 0
+                start, owner = place[chosen], pa.array(row[chosen])
+                left, right = (data[start + k].astype(np.int32) for k in (*range(shift), *range(shift + 2 * TRIPLE, LENGTH)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc"].take(owner), batch["passage"].take(owner), pa.array(at[chosen].astype(np.int32)), pa.array(name[start + shift]),
+                     pa.array(name[start + shift + TRIPLE]), pa.array((shift << 16) + (left << 8) + right)],
+                    names=["doc", "passage", "at", "name", "next", "ends"])
 
     return (passages.join(_named_triples(passages), "passage").select("doc", "passage", "data", "names")
             .mapInArrow(merge, "doc long, passage long, at int, name long, next long, ends int"))
