@@ -77,7 +77,7 @@ def test_run_health_from_etl_log(spark, sf0001, tmp_path):
     log = op.read_run_log(spark, wh)
     later = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=3)).replace(tzinfo=None).isoformat(sep=" ")
     health = {r.mode: r for r in op.run_health(log, later).collect()}
-    assert health["incremental"].last_success is not None and health["incremental"].stale
+    assert health["incremental"].last_success_at is not None and health["incremental"].stale
 
 
 def test_exports_and_raw_landing(spark, sf001, tmp_path):

@@ -114,17 +114,22 @@ def threshold_for(thresholds: DataFrame, df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Run health rules over the run log
 
-def run_health(run_log: DataFrame, as_of: str, stale_seconds: int = 7200) -> DataFrame:
-    """Per run mode: last successful run, failed runs in the last hour and
-    whether the last success is older than ``stale_seconds``.  ``run_log``
-    holds (run_id, mode, status, finished_at)."""
-    at = F.lit(as_of).cast("timestamp_ntz")
-    recent = F.col("finished_at") > at - F.expr("INTERVAL 1 HOUR")
-    out = run_log.groupBy("mode").agg(
-        F.max(F.when(F.col("status") == "success", F.col("finished_at"))).alias("last_success"),
-        F.count_if((F.col("status") != "success") & recent).alias("failed_last_hour"))
-    age = F.timestamp_diff("SECOND", F.col("last_success"), at)
-    return out.withColumn("stale", F.col("last_success").isNull() | (age > stale_seconds))
+def run_health(run_log: DataFrame, as_of: str | None = None, stale_seconds: int = 7200) -> DataFrame:
+    """Per job and mode: its runs, the last one and the last success, failures
+    in the hour before ``as_of`` (the newest start by default), and whether an
+    incremental load has had no success for ``stale_seconds``.  ``run_log``
+    holds (run_id, job_name, mode, status, started_at, finished_at)."""
+    at = run_log.agg(F.max("started_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    jobs = run_log.withColumn("failed_lately", (F.col("status") != "success") & (F.col("finished_at") <= at)
+                              & (F.col("finished_at") > at - F.expr("INTERVAL 1 HOUR"))).groupBy("job_name", "mode").agg(
+        F.count("*").alias("runs"), F.max(F.struct("started_at", "run_id", "status")).alias("last"),
+        F.max(F.when(F.col("status") == "success", F.col("finished_at"))).alias("last_success_at"),
+        F.count_if("failed_lately").alias("failures_last_hour"))
+    watched = F.coalesce((F.col("job_name") == "health_etl") & (F.col("mode") == "incremental"), F.lit(False))
+    late = F.col("last_success_at").isNull() | (F.col("last_success_at") < at - F.make_dt_interval(secs=F.lit(stale_seconds)))
+    return jobs.select("job_name", "mode", "runs", F.col("last.run_id").alias("last_run_id"), F.col("last.status").alias("last_status"),
+                       F.col("last.started_at").alias("last_started_at"), "last_success_at", "failures_last_hour",
+                       (F.col("last.status") != "success").alias("failing"), (watched & late).alias("stale"))
 
 
 def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
@@ -137,9 +142,8 @@ def read_run_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     raw = spark.read.text(f"{warehouse_dir}/_etl_runs")
     schema = "run_id string, mode string, status string, started_at string, finished_at string"
     p = raw.select(F.from_json("value", schema).alias("r")).select("r.*")
-    return p.select("run_id", "mode", "status",
-                    F.to_timestamp(F.regexp_replace("finished_at", r"\+00:00$", "")).cast("timestamp_ntz")
-                    .alias("finished_at"))
+    times = [F.to_timestamp(F.regexp_replace(c, r"\+00:00$", "")).cast("timestamp_ntz").alias(c) for c in ("started_at", "finished_at")]
+    return p.select("run_id", F.lit("health_etl").alias("job_name"), "mode", "status", *times)
 
 
 # ---------------------------------------------------------------------------
