@@ -155,6 +155,18 @@ def test_near_duplicate_classes(docs, rows):
 
 
 def test_repeated_text_matches_a_plain_search(docs, rows):
+    check_repeated_text(docs, rows)
+
+
+def test_repeated_text_across_blocks_and_passages(spark):
+    long = prose(7, 60000)
+    assert len(long) > repeated_text.BLOCK + repeated_text.PASSAGE
+    texts = [long[1000:], "x y " * 2500, long.replace("river of", "river  of"), "- " + "x y " * 3000 + long[-9000:], "y" * 9000, "zy" + "y" * 6000]
+    rows = list(enumerate(texts))
+    check_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
+def check_repeated_text(docs, rows):
     found = {r["doc_id"]: r for r in repeated_text.remove_repeated(docs).collect()}
     texts = sorted(((-1 if i is None else i, (t or "").encode()) for i, t, *_ in rows))
     first = {}
