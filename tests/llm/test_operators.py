@@ -189,6 +189,22 @@ def test_personal_data(docs, rows):
     assert masked[12] == "Mail <email> or <phone>, <ip>, <card>." and masked[4] is None and masked[0] == rows[0][1]
 
 
+@pytest.mark.parametrize("numbers", [["7536784127813050", "4845168114407329"], ["4111 1111 1111 1111", "5500-0000-0000-0004"],
+                                     ["3782 822463 10005", "7536784127813050", "3714 496353 98431"]])
+def test_numbers_side_by_side_are_voted_on_one_by_one(numbers):
+    # Made-up numbers with right check digits.
+    text = f"Paid with {' '.join(numbers)} today"
+    found = personal_data.find_spans(text)
+    assert [text[s.start:s.end] for s in found] == numbers
+    assert all(s.kind == "account" and len(s.votes) == len(personal_data.LABELERS) for s in found)
+
+
+def test_numbers_side_by_side_are_masked(spark):
+    # Made-up numbers with right check digits.
+    docs = spark.createDataFrame([(i, f"Paid with 7536784127813050 4845168114407329 on day {i}") for i in range(9)], "doc_id long, text string")
+    assert {r["text"] for r in personal_data.mask(docs).collect()} == {f"Paid with <account> <account> on day {i}" for i in range(9)}
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: packing.pack(d, tokenizer_file(), 1), lambda d: sharding.shard_by_bytes(d, 3), quality.apply_rules,
     near_duplicates.near_duplicate_classes, repeated_text.remove_repeated, personal_data.detect,

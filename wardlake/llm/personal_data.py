@@ -29,6 +29,7 @@ MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+")
 HOST = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 DIGITS = re.compile(r"[0-9]([\x20-]?[0-9])+")
+DIGIT_GROUP = re.compile(r"[0-9]+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![A-Za-z0-9_])(?=[A-Za-z_]{0,40}[0-9])[A-Za-z0-9_]{20,}+")
 
@@ -86,6 +87,27 @@ def _votes(kind: str, text: str, start: int, end: int) -> str:
 LABELERS = ["form", "variety", "words", "assigned", "numbers"]
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The numbers in a run of digits that is too long for a single one.
+
+    Groups of nine digits or more stand for themselves.  Shorter ones are
+    joined up to 19 digits, where possible so that the check digit is right."""
+    groups = [m.span() for m in DIGIT_GROUP.finditer(text, start, end)]
+    i = 0
+    while i < len(groups):
+        a, b = groups[i]
+        best, digits, j = (b - a >= 9, b - a, i), text[a:b], i + 1
+        while b - a < 9 and j < len(groups) and groups[j][1] - groups[j][0] < 9:
+            digits += text[slice(*groups[j])]
+            if len(digits) > 19:
+                break
+            best = max(best, (len(digits) >= 9 and 1 + (len(digits) >= 12 and _luhn(digits)), len(digits), j))
+            j += 1
+        if best[0] and best[1] <= 24:
+            yield a, groups[best[2]][1]
+        i = best[2] + 1
+
+
 def find_spans(text: str) -> list[Span]:
     """Base spans (without votes) and candidates with votes, in order."""
     found = []
@@ -100,6 +122,8 @@ def find_spans(text: str) -> list[Span]:
             found.append(Span("card", *m.span(), ""))
         elif 9 <= len(digits) <= 24:
             candidates.append(("account", *m.span()))
+        elif len(digits) > 24:
+            candidates += [("account", *part) for part in _numbers(text, *m.span())]
     found += [Span("ip", *m.span(), "") for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     if "+" in text:
         found += [Span("phone", *m.span(), "") for m in PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
