@@ -1,5 +1,6 @@
 """Text operators against plain versions, on small rows made up for the tests."""
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -129,6 +130,13 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert [(r.start, r.end) for r in records if r.record_type == "gap"][0] == (len(members[0]), len(members[0]) + len(broken))
 
 
+def test_pages_with_very_long_urls_are_read_back():
+    url, page = "http://a/" + "x" * 200_000, b"p" * 200
+    record = warc.write_record(1, url, page, hashlib.sha256(page).hexdigest(), None)
+    for content in (record, gzip.decompress(record)):
+        assert [(r.record_type, r.page_id, r.payload) for r in warc.salvage(content)] == [("response", 1, page)]
+
+
 def test_language_gradients_and_held_out_accuracy(spark, sf001):
     tagger = language.ByteTagger(["a", "b", "c"])
     tagger.weights = {k: w.astype(np.float64) for k, w in tagger.weights.items()}

@@ -67,17 +67,17 @@ def _inflate(data: memoryview, start: int) -> tuple[bytes, int]:
     return b"".join(out), min(at, len(data)) - len(member.unused_data)
 
 
-def _parse(data: bytes | memoryview, start: int) -> tuple[Record, int]:
+def _parse(data: bytes, start: int) -> tuple[Record, int]:
     """The record whose version line is at ``start`` and where it ends."""
-    head = bytes(data[start:start + CHUNK]).partition(b"\r\n\r\n")
-    lines = head[0].decode().split("\r\n")
-    if not head[1] or not lines[0].startswith(VERSION.decode()):
+    blank = data.find(b"\r\n\r\n", start)
+    if blank < 0 or not data.startswith(VERSION, start):
         raise ValueError("no header")
+    lines = data[start:blank].decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines[1:])
-    body = start + len(head[0]) + 4
+    body = blank + 4
     end = body + int(fields["Content-Length"])
-    payload = bytes(data[body:end])
-    if bytes(data[end:end + 4]) != b"\r\n\r\n":
+    payload = data[body:end]
+    if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
     if fields["WARC-Type"] != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
@@ -96,7 +96,7 @@ def salvage(content: bytes) -> Iterator[Record]:
                 block, end = _inflate(data, at)
                 record = _parse(block, 0)[0] if block else None
             elif content.startswith(VERSION, at):
-                record, end = _parse(data, at)
+                record, end = _parse(content, at)
         except (ValueError, KeyError, zlib.error):
             end = None
         if end is None:
