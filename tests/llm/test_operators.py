@@ -1,5 +1,6 @@
 """Text operators against plain versions, on small rows made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import re
@@ -137,6 +138,26 @@ def test_pages_with_very_long_urls_are_read_back():
         assert [(r.record_type, r.page_id, r.payload) for r in warc.salvage(content)] == [("response", 1, page)]
 
 
+def test_records_of_other_archives_are_read():
+    # Made-up records as other writers lay them out.
+    def record(kind, block, *fields):
+        return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0b6e>", *fields,
+                            f"content-length:{len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    sha1 = base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\n\r\npage"
+    good = [record("warcinfo", b"software: x"), record("resource", b"page", f"WARC-Payload-Digest: sha1:{sha1}"),
+            record("response", http, "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{sha1}")]
+    bad = record("resource", b"pale", f"WARC-Payload-Digest: sha1:{sha1}")
+    expected = [("warcinfo", b"software: x"), ("resource", b"page"), ("response", http)]
+    for content in (b"".join(good), gzip.compress(b"".join(good)), b"".join(map(gzip.compress, good))):
+        assert [(r.record_type, r.payload) for r in warc.salvage(content)] == expected
+    member = gzip.compress(good[0] + bad + good[1] + good[2])
+    found = list(warc.salvage(member))
+    assert [(r.record_type, r.payload) for r in found[:-1]] == expected
+    assert (found[-1].record_type, found[-1].start, found[-1].end) == ("gap", 0, len(member))
+
+
 def test_language_gradients_and_held_out_accuracy(spark, sf001):
     tagger = language.ByteTagger(["a", "b", "c"])
     tagger.weights = {k: w.astype(np.float64) for k, w in tagger.weights.items()}

@@ -8,8 +8,10 @@ reports the bytes it had to leave out.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,6 +30,8 @@ MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 # Spark's text writer ends each row with this: an empty gzip member.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 CHUNK = 1 << 16
+PAGE = re.compile(r"<urn:page:(-?[0-9]+)>")
+DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 
 
 class Record(NamedTuple):
@@ -72,42 +76,68 @@ def _parse(data: bytes, start: int) -> tuple[Record, int]:
     blank = data.find(b"\r\n\r\n", start)
     if blank < 0 or not data.startswith(VERSION, start):
         raise ValueError("no header")
-    lines = data[start:blank].decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines[1:])
+    lines = re.sub("\r\n[ \t]+", " ", data[start:blank].decode()).split("\r\n")
+    fields = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines[1:])}
     body = blank + 4
-    end = body + int(fields["Content-Length"])
+    end = body + int(fields["content-length"])
     payload = data[body:end]
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    if fields["WARC-Type"] != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest")
+    # The payload of an HTTP message or of a segment is not the block, which has a digest of its own.
+    whole = kind != "revisit" and "warc-segment-number" not in fields and not fields.get("content-type", "").startswith("application/http")
+    if not _matches(fields.get("warc-block-digest"), payload) or whole and not _matches(digest, payload):
         raise ValueError("wrong digest")
-    ids = [int(fields[k][len("<urn:page:"):-1]) if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To")]
-    return Record(fields["WARC-Type"], *ids, int(fields["X-Payload-Length"]), digest, payload), end + 4
+    ids = [int(m[1]) if (m := PAGE.fullmatch(fields.get(k, ""))) else None for k in ("warc-record-id", "warc-refers-to")]
+    size = fields.get("x-payload-length", None if kind == "revisit" else len(payload))
+    return Record(kind, *ids, None if size is None else int(size), digest and digest.removeprefix("sha256:"), payload), end + 4
+
+
+def _matches(digest: str | None, data: bytes) -> bool:
+    """Whether ``data`` has this digest, in hexadecimal or base 32.  None and
+    those of unknown algorithms tell nothing against it."""
+    name, _, value = (digest or "").partition(":")
+    if (name := name.lower().replace("-", "")) not in DIGESTS:
+        return True
+    found = hashlib.new(name, data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def _records(block: bytes) -> tuple[list[Record], bool]:
+    """The readable records of a member's content, and whether that is all."""
+    records, at, whole = [], 0, True
+    while 0 <= at < len(block):
+        try:
+            record, at = _parse(block, at)
+            records.append(record)
+        except (ValueError, KeyError):
+            at, whole = block.find(VERSION, at + 1), False
+    return records, whole
 
 
 def salvage(content: bytes) -> Iterator[Record]:
-    """All readable records of a file, and its gaps."""
+    """All readable records of a file, and its gaps.  A member of which only
+    some records are readable counts as a gap too."""
     data, at, gap = memoryview(content), 0, None
     while at < len(content):
-        record, end = None, None
+        records, whole, end = [], True, None
         try:
             if content.startswith(MEMBER, at):
                 block, end = _inflate(data, at)
-                record = _parse(block, 0)[0] if block else None
+                records, whole = _records(block)
             elif content.startswith(VERSION, at):
                 record, end = _parse(content, at)
+                records = [record]
         except (ValueError, KeyError, zlib.error):
             end = None
-        if end is None:
+        if end is None or not (records or whole):
             gap = at if gap is None else gap
             at = min((x for x in (content.find(MEMBER, at + 1), content.find(VERSION, at + 1)) if x > 0), default=len(content))
             continue
         if gap is not None:
             yield Record("gap", start=gap, end=at)
-            gap = None
-        if record:
-            yield record
+        yield from records
+        gap = None if whole else at
         at = end
     if gap is not None:
         yield Record("gap", start=gap, end=len(content))
