@@ -183,6 +183,17 @@ def test_near_duplicate_classes(docs, rows):
     assert near_duplicates.drop_near_duplicates(docs).where("doc_id in (0, 1, 2)").count() == 1
 
 
+def test_rows_with_repeated_ids_are_dropped_one_by_one(spark):
+    texts = [prose(seed, 60) for seed in range(20, 24)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda r: texts.index(r[1])) == [(1, texts[0]), (2, texts[1]), (None, texts[2]), (3, texts[3])]
+    items = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string")
+    clean = [tuple(r) for r in decontamination.remove_contaminated(docs, items).collect()]
+    assert sorted(clean, key=str) == sorted([rows[3], rows[6], rows[7]], key=str)
+
+
 def test_repeated_text_matches_a_plain_search(docs, rows):
     check_repeated_text(docs, rows)
 

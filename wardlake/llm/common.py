@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.session import run_dir
 
@@ -21,6 +22,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, job: str) -> DataFrame:
+    """``df`` with ``_row``, a number of its own for each row, whatever ids
+    repeat or are null.  It is stored, as a second reading could number the
+    rows otherwise."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

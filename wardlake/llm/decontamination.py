@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.common import read_table
+from wardlake.llm.common import read_table, with_row_keys
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -85,9 +85,11 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no item was found, with all their columns."""
-    found = find_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    """The rows in whose text no item was found, with all their columns.  Other
+    rows with the same ``doc_id`` have no part in it."""
+    rows = with_row_keys(docs, "searched-rows")
+    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

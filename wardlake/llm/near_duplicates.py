@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.common import read_table, stored
+from wardlake.llm.common import read_table, stored, with_row_keys
 from wardlake.llm.tokens import slices
 
 SHINGLE_WORDS = 5
@@ -286,9 +286,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of smallest id of each class."""
-    dropped = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each class: that of smallest id, or without an
+    id where the class has none.  Repeated and null ids are rows like others."""
+    rows = with_row_keys(docs, "near-duplicate-rows")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
