@@ -114,6 +114,15 @@ def test_benchmark_items_are_found_whole(spark, docs, rows):
     assert decontamination.remove_contaminated(docs, items).count() == len(rows) - 3
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    texts = [prose(seed, 40) for seed in range(30, 33)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, "x " + texts[1])], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["containment"] for r in decontamination.find_items(docs, items).collect()}
+    assert found.keys() == {(0, None), (1, None), (1, 7)} and found[0, None] == found[1, None] == 1 > found[1, 7]
+    assert [r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()] == [2]
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     page = "<p>" + prose(5, 60)
     pages = [(1, "http://a/1", page), (2, None, page), (3, "http://a/3", "short"), (4, "http://a/4", "short"), (5, "u", None), (None, "u", page)]

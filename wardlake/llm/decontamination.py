@@ -64,6 +64,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     five words, match nothing; rows with equal ids give one pair with the
     highest share; null ids are reported as null; other columns are ignored.
     """
+    # The search goes by row, as items without an id must be found too.
+    items = with_row_keys(items.select(F.col("item_id").alias("given_id"), "text"), "searched-items").withColumnRenamed("_row", "item_id")
     hashed = _with_shingle_hashes(docs.select("doc_id", _words(F.col("text")).alias("words")))
     # The outer form keeps Spark from filtering on the size of ``hashes``, which
     # would work them out once more at the scan.
@@ -73,15 +75,15 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = (docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
              .select("doc_id", "item_ids", _words(F.col("text")).alias("words"))
              .select("doc_id", F.explode("item_ids").alias("item_id"), _shingles("words").alias("shingles")))
-    wanted = items.select("item_id", _words(F.col("text")).alias("words")).select(
-        "item_id", _shingles("words").alias("item_shingles"))
+    wanted = items.select("item_id", "given_id", _words(F.col("text")).alias("words")).select(
+        "item_id", "given_id", _shingles("words").alias("item_shingles"))
     shared = texts.join(wanted, "item_id").select(
-        "doc_id", "item_id", F.size("item_shingles").alias("item_shingles"),
+        "doc_id", F.col("given_id").alias("item_id"), F.size("item_shingles").alias("item_shingles"),
         F.size(F.array_intersect("item_shingles", "shingles")).alias("shared_shingles"))
     return (shared.where(F.col("shared_shingles") >= CONTAINMENT * F.col("item_shingles"))
-            .groupBy("doc_id", "item_id").agg(F.max("item_shingles").alias("item_shingles"),
-                                              F.max("shared_shingles").alias("shared_shingles"))
-            .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles")))
+            .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles")).groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("containment", "item_shingles", "shared_shingles")).alias("best"))
+            .select("doc_id", "item_id", "best.item_shingles", "best.shared_shingles", "best.containment"))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
