@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_frame
 from wardlake.plans import access as a
+from wardlake.sources.partitioned import kept_table
 
 CASES = [
     (a.access_rate_breaches, a.ACCESS_RATE_BREACHES_SQL, ["log_id"]),
@@ -24,20 +26,23 @@ def test_rate_breaches_exist_for_burst_client(spark, sf001):
     assert rows, "the bursting client should breach its limit"
 
 
-def test_purge_is_idempotent(spark, sf001, tmp_path):
-    out = str(tmp_path / "logs")
-    first = a.access_log_purge(spark, sf001, output_dir=out).collect()[0]
-    kept = spark.read.parquet(f"{out}/access_logs")
-    assert kept.count() == first["kept"]
-    again = kept.where(kept.logged_at < first["cutoff"]).count()
-    assert again == 0
-    assert spark.read.text(f"{out}/_purge_jobs").count() == 1
+def test_purge_removes_old_months_once(spark, sf001, tmp_path):
+    store = str(tmp_path / "logs")
+    first = a.access_log_purge(spark, sf001, store_dir=store).first()
+    log = kept_table(spark, store, sf001, "access_logs")
+    kept, folders = log.read(), log.folders()
+    assert first.purged > 0 and kept.count() == first.kept
+    assert kept.where(kept.logged_at < first.cutoff).count() == 0
+    months = {str(r.logged_at)[:7] for r in spark.read.parquet(f"{sf001}/access_logs.parquet").where(F.col("logged_at") < first.cutoff).collect()}
+    assert set(folders) == months, "other months are not written"
+    again = a.access_log_purge(spark, sf001, store_dir=store).first()
+    assert (again.purged, again.kept) == (0, first.kept) and log.folders() == folders
+    assert spark.read.text(f"{store}/_purge_jobs").count() == 2
 
 
 def test_rate_window_edges(spark):
     import datetime as dt
 
-    from pyspark.sql import functions as F
     t0 = dt.datetime(2024, 1, 1, 0, 0, 59, 999999)
     # Made-up requests for the test: 11 logins at one instant, one exactly 60 s later,
     # one 59.999999 s later, and a health check that is never counted.

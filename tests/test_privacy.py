@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows, duck_frame
 from wardlake.functions.text import decrypt_text, encrypt_text, mask_contact, pseudonym
 from wardlake.plans import privacy as pv
+from wardlake.sources.partitioned import kept_table
 
 CASES = [
     (pv.active_legal_holds, pv.ACTIVE_LEGAL_HOLDS_SQL, ["hold_id"]),
@@ -70,19 +71,21 @@ def test_pseudonymize_refuses_held(spark, sf001):
 
 
 def test_erasure_leaves_no_reference(spark, sf001, tmp_path):
-    out_dir = str(tmp_path / "erased")
-    report = {r.table_name: r.rows_deleted for r in pv.erase_patients(spark, sf001, output_dir=out_dir).collect()}
+    store = str(tmp_path / "store")
+    report = {r.table_name: r.rows_deleted for r in pv.erase_patients(spark, sf001, store_dir=store).collect()}
     assert report["patients"] >= 1
     targets = [p for p in pv.DEFAULT_TARGETS if p != "PT0000000297"]
     adm = spark.read.parquet(f"{sf001}/admissions.parquet").where(F.col("patient_id").isin(targets))
     ids = [r.admission_id for r in adm.select("admission_id").distinct().collect()]
-    for name in pv.PATIENT_TABLES:
-        assert spark.read.parquet(f"{out_dir}/{name}").where(F.col("patient_id").isin(targets)).count() == 0
-    for name in pv.ADMISSION_CHILD_TABLES:
-        left = spark.read.parquet(f"{out_dir}/{name}")
-        before = spark.read.parquet(f"{sf001}/{name}.parquet")
-        assert left.where(F.col("admission_id").isin(ids)).count() == 0
-        assert before.count() - left.count() == report[name]
+    for name in pv.PATIENT_TABLES + pv.ADMISSION_CHILD_TABLES:
+        left = kept_table(spark, store, sf001, name).read()
+        own = F.col("patient_id").isin(targets) if name in pv.PATIENT_TABLES else F.col("admission_id").isin(ids)
+        assert left.where(own).count() == 0
+        assert spark.read.parquet(f"{sf001}/{name}.parquet").count() - left.count() == report[name]
+    again = pv.erase_patients(spark, sf001, store_dir=store).collect()
+    assert sum(r.rows_deleted for r in again) == 0
+    status = {r.patient_id: r.status for r in pv.patient_status(spark, store).read().collect()}
+    assert status == dict.fromkeys(targets, "erased")
 
 
 def test_anonymize_keeps_other_rows(spark, sf001):
@@ -95,23 +98,48 @@ def test_anonymize_keeps_other_rows(spark, sf001):
     assert out.where(F.col("patient_id") == "PT0000000297").count() == 1
 
 
+def test_anonymized_patients_leave_no_trace(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    pv.pseudonymize_patients(spark, sf001, store_dir=store)
+    first = pv.anonymize_patients(spark, sf001, store_dir=store)
+    targets = [p for p in pv.DEFAULT_TARGETS if p != "PT0000000297"]
+    raw = spark.read.parquet(f"{sf001}/admissions.parquet").where(F.col("patient_id").isin(targets))
+    stored = {n: kept_table(spark, store, sf001, n).read() for n in ("patients", "admissions", "clinical_notes")}
+    assert stored["admissions"].where(F.col("patient_id").isin(targets)).count() == 0
+    assert stored["admissions"].where(F.col("patient_id").startswith("PSN-")).count() == raw.count()
+    notes = stored["clinical_notes"].join(raw.select("admission_id").distinct(), "admission_id")
+    assert {r.note_text for r in notes.collect()} <= {pv.REDACTED_NOTE}
+    assert pv.pseudonym_map(spark, store).read().where(F.col("patient_id").isin(targets)).count() == 0
+    status = {r.patient_id: r.status for r in pv.patient_status(spark, store).read().collect()}
+    assert len(status) == first.count() and {status[p] for p in targets} == {"anonymized"}
+    folders = {n: kept_table(spark, store, sf001, n).folders() for n in stored}
+    again = pv.anonymize_patients(spark, sf001, store_dir=store)
+    assert again.exceptAll(first).count() == first.exceptAll(again).count() == 0
+    assert {n: kept_table(spark, store, sf001, n).folders() for n in stored} == folders
+
+
 def test_retention_keeps_held_and_logs(spark, sf001, tmp_path):
-    out = str(tmp_path / "ret")
-    report = {r.category: r for r in pv.retention_purge(spark, sf001, output_dir=out).collect()}
-    for cat, days, col in pv.RETENTION_POLICIES:
-        before = spark.read.parquet(f"{sf001}/{cat}.parquet").count()
-        after = spark.read.parquet(f"{out}/{cat}").count()
-        assert before - after == report[cat].purged
-        assert report[cat].purged == report[cat].due - report[cat].held
-    assert spark.read.text(f"{out}/_deletion_jobs").count() == len(pv.RETENTION_POLICIES)
-
-
-def test_notes_encryption_rewrite_is_idempotent(spark, sf001, tmp_path):
-    out = str(tmp_path / "enc")
-    first = pv.notes_encryption(spark, sf001, output_dir=out).collect()[0]
-    notes = spark.read.parquet(f"{out}/clinical_notes")
+    store = str(tmp_path / "store")
+    report = {r.category: r for r in pv.retention_purge(spark, sf001, store_dir=store).collect()}
+    for category, _, _ in pv.RETENTION_POLICIES:
+        before = spark.read.parquet(f"{sf001}/{category}.parquet").count()
+        assert before - kept_table(spark, store, sf001, category).read().count() == report[category].purged
+        assert report[category].purged == report[category].due - report[category].held
+    assert spark.read.text(f"{store}/_deletion_jobs").count() == len(pv.RETENTION_POLICIES)
+    again = pv.retention_purge(spark, sf001, store_dir=store).collect()
+    assert all(r.purged == 0 and r.due == r.held == report[r.category].held for r in again)
+
+
+def test_notes_are_encrypted_once(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    first = pv.notes_encryption(spark, sf001, store_dir=store).first()
+    table = kept_table(spark, store, sf001, "clinical_notes")
+    notes, folders = table.read(), table.folders()
     assert notes.where(F.col("note_text").startswith("enc:v1:")).count() == first.encrypted + first.skipped_encrypted
     plain = spark.read.parquet(f"{sf001}/clinical_notes.parquet").select("note_id", F.col("note_text").alias("orig"))
     back = notes.join(plain, "note_id").where(~F.col("orig").startswith("enc:v1:") | F.col("orig").isNull())
     dec = back.select("orig", decrypt_text(F.col("note_text"), pv.DEFAULT_SECRET).alias("d"))
     assert dec.where(~F.col("d").eqNullSafe(F.col("orig"))).count() == 0
+    again = pv.notes_encryption(spark, sf001, store_dir=store).first()
+    assert again.encrypted == 0 and again.skipped_encrypted == first.encrypted + first.skipped_encrypted
+    assert table.folders() == folders

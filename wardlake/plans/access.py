@@ -12,7 +12,9 @@ from wardlake.functions.common import epoch_micros, ntz_literal
 from wardlake.functions.web import (RATE_EXEMPT_PATHS, attack_flags, client_key,
                                     endpoint_template, phi_patient_id, phi_type, rate_limit,
                                     request_text)
+from wardlake.session import run_dir
 from wardlake.sources.lake import append_log
+from wardlake.sources.partitioned import kept_table
 from wardlake.sources.tables import Tables
 
 MINUTE_US = 60_000_000
@@ -233,25 +235,22 @@ def purge_cutoff(as_of: str, days: int) -> dt.datetime:
 
 
 def access_log_purge(spark: SparkSession, data_dir: str, as_of: str = "2030-07-01 00:00:00",
-                     days: int = ACCESS_LOG_RETENTION_DAYS,
-                     output_dir: str | None = None) -> DataFrame:
-    """Rows older than the retention period are removed.
+                     days: int = ACCESS_LOG_RETENTION_DAYS, store_dir: str | None = None) -> DataFrame:
+    """Remove the rows older than the retention period from the stored access
+    log, and report the cut-off, the rows removed and those that remain.
 
-    When ``output_dir`` is given the kept rows are written there as the new
-    version of the log (the input is never overwritten in place).  The report
-    (cutoff, purged, kept) comes from one aggregate over the input.
+    Only months with such rows are rewritten, and a second run with the same
+    ``store_dir`` finds none.  The landed table stays as it is.
     """
-    logs = Tables(spark, data_dir)["access_logs"]
-    cutoff = ntz_literal(purge_cutoff(as_of, days))
-    due = F.col("logged_at") < cutoff
-    report = logs.agg(F.count_if(due).alias("purged"), F.count_if(~due).alias("kept")) \
-        .select(cutoff.alias("cutoff"), "purged", "kept")
-    if output_dir is not None:
-        logs.where(~due).write.mode("overwrite").parquet(f"{output_dir}/access_logs")
-        r = report.collect()[0]
-        append_log(spark, f"{output_dir}/_purge_jobs", {"table": "access_logs", "cutoff": r.cutoff,
-                                                         "purged": r.purged, "kept": r.kept})
-    return report
+    store_dir = store_dir or run_dir(spark, "access_log")
+    log = kept_table(spark, store_dir, data_dir, "access_logs")
+    cutoff = purge_cutoff(as_of, days)
+    due = F.col("logged_at") < ntz_literal(cutoff)
+    rows = log.read()
+    purged, kept = rows.agg(F.count_if(due), F.count_if(~due)).first()
+    log.change(rows.where(due), lambda stored: stored.where(~due))
+    append_log(spark, f"{store_dir}/_purge_jobs", {"table": "access_logs", "cutoff": cutoff, "purged": purged, "kept": kept})
+    return spark.createDataFrame([(cutoff, purged, kept)], "cutoff timestamp_ntz, purged long, kept long")
 
 
 ACCESS_LOG_PURGE_SQL = """

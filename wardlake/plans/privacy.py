@@ -10,7 +10,7 @@ accepted for convenience and turned into a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from wardlake.functions.common import ntz_literal, parse_wallclock
 from wardlake.plans.sql_common import parsed_date
 from wardlake.functions.text import (DATE_REDACTED, decade, digits_only, encrypt_text, is_encrypted,
                                      mask_contact, pseudonym, redact_dates)
+from wardlake.session import run_dir
 from wardlake.sources.lake import append_log
+from wardlake.sources.partitioned import PartitionedTable, hash_part, kept_table
 from wardlake.sources.tables import Tables
 
 # Demonstration secrets for the registered example runs; real runs pass their own.
@@ -42,10 +44,21 @@ def active_hold_patients(holds: DataFrame) -> DataFrame:
             .select("patient_id").distinct())
 
 
-def pseudonymize_patients(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT,
-                          output_dir: str | None = None) -> DataFrame:
+def patient_status(spark: SparkSession, store_dir: str) -> PartitionedTable:
+    """What privacy jobs did with each patient last."""
+    return PartitionedTable(spark, f"{store_dir}/patient_status", hash_part("patient_id"))
+
+
+def pseudonym_map(spark: SparkSession, store_dir: str) -> PartitionedTable:
+    """Patients with their pseudonyms."""
+    return PartitionedTable(spark, f"{store_dir}/pseudonym_map", hash_part("patient_id"))
+
+
+def pseudonymize_patients(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT, store_dir: str | None = None) -> DataFrame:
     """Keyed pseudonym for every patient; patients under an active hold are
-    refused.  With ``output_dir`` the pseudonym map is written there."""
+    refused.  Pseudonyms and outcomes are stored by patient, and patients of
+    earlier runs keep theirs."""
+    store_dir = store_dir or run_dir(spark, "privacy")
     t = Tables(spark, data_dir)
     held = active_hold_patients(t["legal_holds"]).withColumn("_held", F.lit(True))
     x = t["patients"].select("patient_id").join(held, "patient_id", "left")
@@ -53,13 +66,8 @@ def pseudonymize_patients(spark: SparkSession, data_dir: str, salt: str = DEFAUL
                    F.when(F.col("_held").isNull(), pseudonym(F.col("patient_id"), salt)).alias("pseudonym"),
                    F.when(F.col("_held").isNull(), F.lit("pseudonymized"))
                    .otherwise(F.lit("refused_legal_hold")).alias("status"))
-    if output_dir is not None:
-        out.where(F.col("pseudonym").isNotNull()).select("patient_id", "pseudonym") \
-            .write.mode("overwrite").parquet(f"{output_dir}/pseudonym_map")
-        out.select("patient_id", "status").write.mode("overwrite").parquet(f"{output_dir}/anonymization_status")
-        return spark.read.parquet(f"{output_dir}/anonymization_status").join(
-            spark.read.parquet(f"{output_dir}/pseudonym_map"), "patient_id", "left") \
-            .select("patient_id", "pseudonym", "status")
+    pseudonym_map(spark, store_dir).upsert(out.where(F.col("pseudonym").isNotNull()).select("patient_id", "pseudonym"), "patient_id")
+    patient_status(spark, store_dir).upsert(out.select("patient_id", "status"), "patient_id")
     return out
 
 
@@ -69,48 +77,50 @@ def _split_targets(t: Tables, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     return targets.join(held, "patient_id", "left_anti"), targets.join(held, "patient_id", "left_semi")
 
 
+def _anonymized(patients: DataFrame, ids: DataFrame, salt: str) -> DataFrame:
+    """``patients`` with pseudonyms, decades of age and no personal fields for those in ``ids``."""
+    rows = patients.join(ids.withColumn("_anon", F.lit(True)), "patient_id", "left")
+    hidden = F.col("_anon").isNotNull()
+    changed = {c: F.lit(None) for c in ("full_name", "national_id", "birth_date", "bmi", "smoking_status", "phone", "email")}
+    changed |= {"patient_id": pseudonym(F.col("patient_id"), salt), "age": decade(F.col("age"))}
+    return rows.select([F.when(hidden, changed[c].cast(patients.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c in changed
+                        else F.col(c) for c in patients.columns])
+
+
 def anonymize_patients(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT,
-                       patient_ids: Sequence[str] | DataFrame = DEFAULT_TARGETS,
-                       output_dir: str | None = None) -> DataFrame:
-    """Anonymise the target patients (refusing those under an active hold)
-    and return the whole patients table after the job.
+                       patient_ids: Sequence[str] | DataFrame = DEFAULT_TARGETS, store_dir: str | None = None) -> DataFrame:
+    """Anonymise the target patients, except those under an active hold, and
+    return the whole patients table after the job.
 
-    With ``output_dir`` the job also writes the admissions carrying the
-    pseudonym, the notes of those admissions redacted, and a status table.
+    In the stored tables their notes are redacted, their admissions carry the
+    pseudonym, and their rows leave the pseudonym map.  Patients change last, so
+    that a run that was stopped can be repeated.
     """
-    t = Tables(spark, data_dir)
-    allowed, _ = _split_targets(t, _ids(spark, patient_ids))
-    mark = allowed.withColumn("_anon", F.lit(True))
-    p = t["patients"].join(mark, "patient_id", "left")
-    a = F.col("_anon").isNotNull()
-
-    def blank(c: str, dtype: str) -> Column:
-        return F.when(a, F.lit(None).cast(dtype)).otherwise(F.col(c)).alias(c)
-
-    out = p.select(
-        F.when(a, pseudonym(F.col("patient_id"), salt)).otherwise(F.col("patient_id")).alias("patient_id"),
-        "tenant_id", blank("full_name", "string"), blank("national_id", "string"),
-        blank("birth_date", "date"),
-        F.when(a, decade(F.col("age"))).otherwise(F.col("age")).alias("age"),
-        "gender", "blood_type", blank("bmi", "double"), blank("smoking_status", "string"),
-        "diabetes", "hypertension", blank("phone", "string"), blank("email", "string"), "created_at")
-    if output_dir is not None:
-        out.write.mode("overwrite").parquet(f"{output_dir}/patients")
-        adm = t["admissions"].join(mark, "patient_id", "left")
-        adm.select(*[F.when(F.col("_anon").isNotNull(), pseudonym(F.col("patient_id"), salt))
-                     .otherwise(F.col("patient_id")).alias("patient_id") if c == "patient_id" else F.col(c)
-                     for c in t["admissions"].columns]) \
-            .write.mode("overwrite").parquet(f"{output_dir}/admissions")
-        touched = (t["admissions"].join(allowed, "patient_id", "left_semi")
-                   .select("admission_id").distinct().withColumn("_red", F.lit(True)))
-        notes = t["clinical_notes"].join(touched, "admission_id", "left")
-        notes.select(*[F.when(F.col("_red").isNotNull(), F.lit(REDACTED_NOTE)).otherwise(F.col(c)).alias(c)
-                       if c == "note_text" else F.col(c) for c in t["clinical_notes"].columns]) \
-            .write.mode("overwrite").parquet(f"{output_dir}/clinical_notes")
-        allowed.select("patient_id", F.lit("anonymized").alias("status")) \
-            .write.mode("overwrite").parquet(f"{output_dir}/anonymization_status")
-        return spark.read.parquet(f"{output_dir}/patients")
-    return out
+    store_dir = store_dir or run_dir(spark, "privacy")
+    allowed, _ = _split_targets(Tables(spark, data_dir), _ids(spark, patient_ids))
+    patients, admissions, notes = (kept_table(spark, store_dir, data_dir, n) for n in ("patients", "admissions", "clinical_notes"))
+    allowed = patients.read().join(allowed, "patient_id", "left_semi").select("patient_id").distinct()
+    own = admissions.read().join(allowed, "patient_id", "left_semi")
+    stays = own.select("admission_id").distinct().withColumn("_own", F.lit(True))
+    plain = notes.read().where(~F.col("note_text").eqNullSafe(REDACTED_NOTE)).join(stays, "admission_id", "left_semi")
+    notes.change(plain, lambda rows: rows.join(stays, "admission_id", "left").withColumn(
+        "note_text", F.when(F.col("_own"), REDACTED_NOTE).otherwise(F.col("note_text"))).select(rows.columns))
+    _move_rows(admissions, own, allowed, lambda rows: rows.withColumn("patient_id", pseudonym(F.col("patient_id"), salt)))
+    known = pseudonym_map(spark, store_dir)
+    if known.exists():
+        known.change(known.read().join(allowed, "patient_id", "left_semi"), lambda rows: rows.join(allowed, "patient_id", "left_anti"))
+    patient_status(spark, store_dir).upsert(allowed.select("patient_id", F.lit("anonymized").alias("status")), "patient_id")
+    _move_rows(patients, patients.read().join(allowed, "patient_id", "left_semi"), allowed, lambda rows: _anonymized(rows, allowed, salt))
+    return patients.read()
+
+
+def _move_rows(table: PartitionedTable, rows: DataFrame, ids: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace ``rows``, those of the patients ``ids``, by what ``edit`` makes
+    of them, which can belong to other partitions."""
+    changed = edit(rows)
+    parts = sorted({*table.parts_of(rows), *table.parts_of(changed)})
+    if parts:
+        table.commit(table.read(parts).join(ids, "patient_id", "left_anti").unionByName(changed), parts)
 
 
 # Tables reached from a patient: directly by patient_id, or through the
@@ -120,33 +130,31 @@ ADMISSION_CHILD_TABLES = ["diagnoses", "medications", "lab_results", "vital_sign
                           "risk_scores"]
 
 
-def erase_patients(spark: SparkSession, data_dir: str,
-                   patient_ids: Sequence[str] | DataFrame = DEFAULT_TARGETS,
-                   output_dir: str | None = None) -> DataFrame:
-    """Right to erasure: rows deleted per table for the target patients not
-    under an active hold.  With ``output_dir`` every table is rewritten there
-    without the deleted rows."""
-    t = Tables(spark, data_dir)
-    erase, _ = _split_targets(t, _ids(spark, patient_ids))
-    adm_ids = t["admissions"].join(erase, "patient_id", "left_semi").select("admission_id").distinct()
-    parts = []
-    for name in PATIENT_TABLES + ADMISSION_CHILD_TABLES:
-        key, ids = ("patient_id", erase) if name in PATIENT_TABLES else ("admission_id", adm_ids)
-        df = t[name]
-        deleted = df.join(ids, key, "left_semi")
-        parts.append(deleted.agg(F.count("*").alias("rows_deleted"))
-                     .select(F.lit(name).alias("table_name"), "rows_deleted"))
-        if output_dir is not None:
-            df.join(ids, key, "left_anti").write.mode("overwrite").parquet(f"{output_dir}/{name}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if output_dir is not None:
-        erase.select("patient_id", F.lit("erased").alias("status")) \
-            .write.mode("overwrite").parquet(f"{output_dir}/anonymization_status")
-        append_log(spark, f"{output_dir}/_deletion_jobs",
-                   {"job": "erasure", "rows_deleted": {r.table_name: r.rows_deleted for r in out.collect()}})
-    return out
+def erase_patients(spark: SparkSession, data_dir: str, patient_ids: Sequence[str] | DataFrame = DEFAULT_TARGETS,
+                   store_dir: str | None = None) -> DataFrame:
+    """Right to erasure: remove the target patients, except those under an
+    active hold, with every row that belongs to them, and report the rows
+    removed per table.
+
+    Only partitions with such rows are rewritten.  Patients and admissions go
+    last, so that a run that was stopped can be repeated; another run over the
+    same ``store_dir`` removes nothing.
+    """
+    store_dir = store_dir or run_dir(spark, "privacy")
+    erase, _ = _split_targets(Tables(spark, data_dir), _ids(spark, patient_ids))
+    stays = kept_table(spark, store_dir, data_dir, "admissions").read().join(erase, "patient_id", "left_semi").select("admission_id").distinct()
+    removed = {}
+    for name in [*ADMISSION_CHILD_TABLES, *reversed(PATIENT_TABLES)]:
+        key, ids = ("patient_id", erase) if name in PATIENT_TABLES else ("admission_id", stays)
+        table = kept_table(spark, store_dir, data_dir, name)
+        own = table.read().join(ids, key, "left_semi")
+        removed[name] = own.count()
+        if removed[name]:
+            table.change(own, lambda rows: rows.join(ids, key, "left_anti"))
+    if removed["patients"]:
+        patient_status(spark, store_dir).upsert(erase.select("patient_id", F.lit("erased").alias("status")), "patient_id")
+    append_log(spark, f"{store_dir}/_deletion_jobs", {"job": "erasure", "rows_deleted": removed})
+    return spark.createDataFrame([(n, removed[n]) for n in PATIENT_TABLES + ADMISSION_CHILD_TABLES], "table_name string, rows_deleted long")
 
 
 def _erase_sql(targets) -> str:
@@ -191,58 +199,36 @@ RETENTION_POLICIES = [("clinical_notes", 2555, "authored_at"), ("lab_results", 1
                       ("admissions", 2555, "admission_date"), ("access_logs", 2190, "logged_at")]
 
 
-def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2031-01-01 00:00:00",
-                    output_dir: str | None = None) -> DataFrame:
-    """Per category, rows older than its retention period are purged unless a
-    legal hold protects them; a patient-less hold on a category skips it.
-    With ``output_dir`` each table is rewritten there without purged rows."""
+def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2031-01-01 00:00:00", store_dir: str | None = None) -> DataFrame:
+    """Remove, per category, the rows older than its retention period that no
+    legal hold protects; a patient-less hold on a category protects all of it.
+
+    Only partitions with such rows are rewritten, and a second run with the
+    same ``store_dir`` purges nothing.
+    """
+    store_dir = store_dir or run_dir(spark, "retention")
     t = Tables(spark, data_dir)
     holds = t["legal_holds"].where(F.col("released_at").isNull())
-    adm = t["admissions"]
-    parts = []
-    for category, days, col in RETENTION_POLICIES:
-        cutoff_value = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)
-        cutoff = ntz_literal(cutoff_value)
-        df = t[category]
-        ts = parse_wallclock(F.col(col)) if category == "admissions" else F.col(col)
-        due_rows = df.where(ts < cutoff)
-        held_patients = (holds.where(F.col("patient_id").isNotNull()
-                                     & (F.col("data_category").isNull() | (F.col("data_category") == category)))
-                         .select("patient_id").distinct())
-        if category in ("admissions", "access_logs"):
-            held_rows = due_rows.join(held_patients, "patient_id", "left_semi")
-        else:
-            held_adm = adm.join(held_patients, "patient_id", "left_semi").select("admission_id").distinct()
-            held_rows = due_rows.join(held_adm, "admission_id", "left_semi")
-        skip = (holds.where(F.col("patient_id").isNull() & (F.col("data_category") == category))
-                .agg((F.count("*") > 0).alias("skip")))
-        counts = (due_rows.select(F.lit(1).alias("d"), F.lit(0).alias("h"))
-                  .unionByName(held_rows.select(F.lit(0).alias("d"), F.lit(1).alias("h")))
-                  .agg(F.coalesce(F.sum("d"), F.lit(0)).alias("due"),
-                       F.coalesce(F.sum("h"), F.lit(0)).alias("held")))
-        flag = skip.select(F.col("skip").cast("int").alias("s"))
-        both = counts.select("due", "held", F.lit(0).alias("s")).unionByName(
-            flag.select(F.lit(0).cast("bigint").alias("due"), F.lit(0).cast("bigint").alias("held"), "s"))
-        summary = both.agg(F.sum("due").alias("due"), F.sum("held").alias("held"), F.max("s").alias("s"))
-        skipped = F.col("s") == 1
-        parts.append(summary.select(
-            F.lit(category).alias("category"), F.lit(days).cast("int").alias("retention_days"),
-            cutoff.alias("cutoff"), F.col("due").cast("bigint").alias("due"),
-            F.when(skipped, F.col("due")).otherwise(F.col("held")).cast("bigint").alias("held"),
-            F.when(skipped, F.lit(0)).otherwise(F.col("due") - F.col("held")).cast("bigint").alias("purged"),
-            F.when(skipped, F.lit("skipped_hold")).otherwise(F.lit("purged")).alias("status")))
-        if output_dir is not None:
-            not_due = ~F.coalesce(ts < cutoff, F.lit(False))
-            skipped_now = summary.collect()[0].s == 1
-            kept = df if skipped_now else df.where(not_due).unionByName(held_rows)
-            kept.write.mode("overwrite").parquet(f"{output_dir}/{category}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if output_dir is not None:
-        for r in out.collect():
-            append_log(spark, f"{output_dir}/_deletion_jobs", {"job": "retention", **r.asDict()})
-    return out
+    report = []
+    for category, days, column in RETENTION_POLICIES:
+        cutoff = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)
+        time = parse_wallclock(F.col(column)) if category == "admissions" else F.col(column)
+        due = F.coalesce(time < ntz_literal(cutoff), F.lit(False))
+        held = holds.where(F.col("patient_id").isNotNull() & F.coalesce(F.col("data_category") == category, F.lit(True)))
+        held, key = held.select("patient_id").distinct(), "patient_id"
+        if category in ("clinical_notes", "lab_results"):
+            # By the landed admissions, as the stored ones may be purged before what belongs to them.
+            held, key = t["admissions"].join(held, "patient_id", "left_semi").select("admission_id").distinct(), "admission_id"
+        table = kept_table(spark, store_dir, data_dir, category)
+        old = table.read().where(due)
+        free = old.join(held, key, "left_anti")
+        skipped = not holds.where(F.col("patient_id").isNull() & (F.col("data_category") == category)).isEmpty()
+        n_due, purged = old.count(), 0 if skipped else free.count()
+        if purged:
+            table.change(free, lambda rows: rows.where(~due).unionByName(rows.where(due).join(held, key, "left_semi")))
+        report.append((category, days, cutoff, n_due, n_due - purged, purged, "skipped_hold" if skipped else "purged"))
+        append_log(spark, f"{store_dir}/_deletion_jobs", {"job": "retention", "category": category, "cutoff": cutoff, "due": n_due, "purged": purged})
+    return spark.createDataFrame(report, "category string, retention_days int, cutoff timestamp_ntz, due long, held long, purged long, status string")
 
 
 def _retention_sql(as_of: str) -> str:
@@ -316,22 +302,21 @@ FROM p
 """
 
 
-def notes_encryption(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
-                     output_dir: str | None = None) -> DataFrame:
-    """Encrypt note texts (AES-GCM, 'enc:v1:' prefix); empty and already
-    encrypted notes are skipped and counted.  With ``output_dir`` the notes
-    table is written there with the encrypted texts."""
-    notes = Tables(spark, data_dir)["clinical_notes"]
+def notes_encryption(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET, store_dir: str | None = None) -> DataFrame:
+    """Encrypt the stored note texts (AES-GCM, 'enc:v1:' prefix); empty and
+    already encrypted ones are skipped and counted.  Only months with plain
+    notes are rewritten, so a second run with the same ``store_dir`` encrypts
+    nothing."""
+    store_dir = store_dir or run_dir(spark, "notes")
+    notes = kept_table(spark, store_dir, data_dir, "clinical_notes")
     text = F.col("note_text")
     empty = text.isNull() | text.rlike(r"^\s*$")
     done = ~empty & is_encrypted(text)
-    report = notes.agg(F.count("*").alias("notes"), F.count_if(~empty & ~done).alias("encrypted"),
-                       F.count_if(empty).alias("skipped_empty"), F.count_if(done).alias("skipped_encrypted"))
-    if output_dir is not None:
-        notes.withColumn("note_text", encrypt_text(text, secret)).write.mode("overwrite").parquet(
-            f"{output_dir}/clinical_notes")
-        append_log(spark, f"{output_dir}/_encryption_jobs", report.collect()[0].asDict())
-    return report
+    report = notes.read().agg(F.count("*").alias("notes"), F.count_if(~empty & ~done).alias("encrypted"),
+                              F.count_if(empty).alias("skipped_empty"), F.count_if(done).alias("skipped_encrypted")).first()
+    notes.change(notes.read().where(~empty & ~done), lambda rows: rows.withColumn("note_text", encrypt_text(text, secret)))
+    append_log(spark, f"{store_dir}/_encryption_jobs", report.asDict())
+    return spark.createDataFrame([tuple(report)], "notes long, encrypted long, skipped_empty long, skipped_encrypted long")
 
 
 NOTES_ENCRYPTION_SQL = r"""
