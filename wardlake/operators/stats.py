@@ -10,16 +10,15 @@ def crosstab(df: DataFrame, row_col: str, col_col: str, table_name: str) -> Data
     """Counts of every (row value, column value) pair of values that occur,
     zeros included.
 
-    The distinct column values, an array aggregated over the pair counts, are
-    exploded per row value, and the counts are joined on: data rows are never
-    paired, and values that differ in case, spaces or dots stay apart.
+    The distinct column values, a scalar array aggregated over the pair counts,
+    are exploded per row value, and the counts are joined on: data rows are
+    never paired, and values that differ in case, spaces or dots stay apart.
     """
     counts = (df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
               .groupBy(F.col(row_col).cast("string").alias("row_value"), F.col(col_col).cast("string").alias("col_value"))
               .agg(F.count("*").alias("n")))
-    rows = counts.groupBy("row_value").agg(F.lit(1).alias("one"))
-    columns = counts.agg(F.collect_set("col_value").alias("values")).withColumn("one", F.lit(1))
-    cells = rows.join(columns, "one").select("row_value", F.explode("values").alias("col_value"))
+    columns = counts.agg(F.collect_set("col_value")).scalar()
+    cells = counts.select("row_value").distinct().select("row_value", F.explode(columns).alias("col_value"))
     return cells.join(counts, ["row_value", "col_value"], "left").select(
         F.lit(table_name).alias("table_name"), "row_value", "col_value", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
