@@ -17,6 +17,8 @@ def test_incremental_load_and_rerun(spark, sf0001, tmp_path):
         assert again[r.table_name].rows_updated == again[r.table_name].rows_total == r.rows_total
     runs = spark.read.text(f"{wh}/_etl_runs").count()
     assert runs == 2
+    versions = {folder.split("/")[-2] for folder in etl.warehouse_table(spark, wh, "patients").folders().values()}
+    assert versions == {"v=1"}, "a load without news writes nothing"
 
 
 def test_full_load(spark, sf0001, tmp_path):
@@ -65,16 +67,28 @@ def test_lake_refresh_gold_equals_mart(spark, sf0001, tmp_path):
     assert cat.where("layer = 'silver'").count() == 7
 
 
-def test_incremental_refresh_skips_built_tables(spark, sf0001, tmp_path):
-    lk = str(tmp_path / "lake")
-    lake.lake_full_refresh(spark, sf0001, lake_dir=lk)
-    again = {(s.step, s.table_name): s.status for s in lake.lake_incremental_refresh(spark, lk).collect()}
-    assert all(v == "up_to_date" for (step, _), v in again.items() if step == "silver")
-    assert not any(step == "gold" for step, _ in again)
-    landed = lake.lake_incremental_refresh(spark, lk, data_dir=sf0001, landing_date="2025-01-02").collect()
-    assert {s.status for s in landed if s.step == "silver"} == {"committed"}
-    status = lake.lake_status(spark, lk).where("layer = 'silver'").collect()
-    assert {r.version for r in status} == {2}
+def steps_of(report):
+    return {(r.layer, r.table_name): (r.status, r.row_count) for r in report.collect()}
+
+
+def test_incremental_refresh_builds_only_what_landed(spark, sf0001, tmp_path):
+    store = str(tmp_path / "lake")
+    first = lake.lake_incremental_refresh(spark, sf0001, lake_dir=store)
+    assert_same_rows(first, duck_frame(sf0001, lake.LAKE_INCREMENTAL_REFRESH_SQL), ["layer", "table_name"])
+    before = steps_of(first)
+    idle = steps_of(lake.lake_incremental_refresh(spark, sf0001, [], lake_dir=store))
+    assert idle == {k: ("skipped" if k[0] == "silver" else "built", n) for k, (_, n) in before.items() if k[0] != "bronze"}
+    again = steps_of(lake.lake_incremental_refresh(spark, sf0001, ["diagnoses"], lake_dir=store, landing_date="2025-01-02"))
+    assert {k for k, (status, _) in again.items() if status == "built" and k[0] != "gold"} == {("bronze", "diagnoses"), ("silver", "diagnoses")}
+    versions = {r.table_name: r.version for r in lake.lake_status(spark, store).collect()}
+    assert (versions["patients"], versions["diagnoses"], versions["department_stats"]) == (1, 2, 3)
+    assert spark.read.text(f"{store}/_runs").count() == 3
+
+
+def test_incremental_refresh_without_some_landings(spark, sf0001, tmp_path):
+    found = steps_of(lake.lake_incremental_refresh(spark, sf0001, ["admissions"], lake_dir=str(tmp_path / "a")))
+    assert set(found) == {("bronze", "admissions"), ("silver", "admissions"), ("gold", "admission_summary"), ("gold", "department_stats")}
+    assert steps_of(lake.lake_incremental_refresh(spark, sf0001, [], lake_dir=str(tmp_path / "b"))) == {}
 
 
 def test_merge_operators(spark):

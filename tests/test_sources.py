@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wardlake.functions.text import DECRYPTION_FAILED, KEY_UNAVAILABLE, encrypt_text
 from wardlake.plans import etl
 from wardlake.sources import files
 
@@ -44,4 +45,12 @@ def test_curated_formats_and_preference(spark, sf0001, tmp_path):
         spark.read.parquet(os.path.join(sf0001, "patients.parquet")).count()
     etl.etl_incremental_load(spark, sf0001, wh)
     stored = files.preferred_table(spark, "patients", sf0001, wh)
-    assert "_run_id" not in stored.columns and "email" not in stored.columns
+    assert not any(c.startswith("_") for c in stored.columns) and "email" not in stored.columns
+
+
+def test_encrypted_notes_are_readable_with_their_secret(spark, tmp_path):
+    # A note made up for the test.
+    note = spark.createDataFrame([("N1", "Slept well.")], "note_id string, note_text string")
+    note.withColumn("note_text", encrypt_text(F.col("note_text"), "key")).write.parquet(str(tmp_path / "clinical_notes.parquet"))
+    texts = [files.preferred_table(spark, "clinical_notes", str(tmp_path), secret=s).first().note_text for s in ("key", None, "other")]
+    assert texts == ["Slept well.", KEY_UNAVAILABLE, DECRYPTION_FAILED]

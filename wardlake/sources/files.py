@@ -4,11 +4,15 @@ first source preference."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.sources.lake import VersionedTable, path_exists
-from wardlake.sources.tables import CLINICAL_SCHEMAS, CLINICAL_TABLES, read_table, table_path
+from wardlake.functions.text import decrypt_text
+from wardlake.sources.lake import path_exists
+from wardlake.sources.partitioned import PartitionedTable, hash_part
+from wardlake.sources.tables import CLINICAL_SCHEMAS, CLINICAL_TABLES, TABLE_KEYS, read_table, table_path
 
 CURATED_FORMATS = ("parquet", "delta", "iceberg")
 
@@ -25,7 +29,7 @@ def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     if name not in CLINICAL_SCHEMAS:
         raise ValueError(f"unsupported table: {name}")
     raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-           .option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}.csv"))
+           .option("lineSep", "\n").option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{name}.csv"))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     declared = {f.name: f.dataType for f in CLINICAL_SCHEMAS[name].fields}
     cols = []
@@ -55,6 +59,19 @@ def load_available(spark: SparkSession, data_dir: str, tables=tuple(CLINICAL_TAB
     return out
 
 
+def csv_directory_report(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load every known CSV file of a directory and count, per table, its rows,
+    its columns and the characters of its text columns."""
+    report = []
+    for name, table in load_available(spark, csv_dir, fmt="csv").items():
+        texts = [F.coalesce(F.sum(F.length(f.name)), F.lit(0)) for f in table.schema if f.dataType.typeName() == "string"]
+        report.append(table.agg(F.count("*").alias("rows_loaded"), sum(texts, F.lit(0)).cast("long").alias("text_length")).select(
+            F.lit(name).alias("table_name"), "rows_loaded", F.lit(len(table.columns)).alias("columns_loaded"), "text_length"))
+    if not report:
+        return spark.createDataFrame([], "table_name string, rows_loaded long, columns_loaded int, text_length long")
+    return functools.reduce(DataFrame.unionAll, report)
+
+
 def write_curated(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> None:
     """Write a curated table in ``fmt``; partitions are overwritten
@@ -74,11 +91,13 @@ def read_curated(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
-def preferred_table(spark: SparkSession, name: str, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The warehouse version of a table when it exists and has rows, else the
-    raw table; technical columns of the warehouse are dropped."""
+def preferred_table(spark: SparkSession, name: str, data_dir: str, warehouse_dir: str | None = None,
+                    secret: str | None = None) -> DataFrame:
+    """The warehouse table when it exists and has rows, else the raw one.
+    Encrypted notes are readable with their ``secret``; without it they say so."""
+    table = read_table(spark, data_dir, name)
     if warehouse_dir is not None:
-        stored = VersionedTable(spark, f"{warehouse_dir}/{name}").read()
-        if stored is not None and not stored.isEmpty():
-            return stored.drop(*[c for c in stored.columns if c.startswith("_")])
-    return read_table(spark, data_dir, name)
+        stored = PartitionedTable(spark, f"{warehouse_dir}/{name}", hash_part(TABLE_KEYS[name]))
+        if stored.exists() and not stored.read().isEmpty():
+            table = stored.read()
+    return table.withColumn("note_text", decrypt_text(F.col("note_text"), secret)) if name == "clinical_notes" else table
