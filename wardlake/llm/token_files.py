@@ -67,7 +67,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.groupBy("file_no").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
-    return files.join(starts, "file_no").select(
+    return files.join(F.broadcast(starts), "file_no").select(
         "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "tokens")
 
 
