@@ -93,12 +93,14 @@ class Encoder:
         if len(self.index) > KNOWN_CHUNKS:
             self._forget()
         self._learn([w for w in words if w not in self.index])
-        starts = np.array(self.starts, dtype=np.int64)
+        # Views, not copies: they end with this call, before the arrays grow again.
+        starts = np.frombuffer(self.starts, np.int64)
         row = np.fromiter((self.index[w] for w in words), np.int64, len(words))[coded.indices.to_numpy()]
         first, length = starts[row], starts[row + 1] - starts[row]
         ends = np.concatenate([[0], np.cumsum(length)])
         at = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
-        return np.array(self.ids, dtype=np.uint32)[at], ends[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
+        known = np.frombuffer(self.ids, np.uint32) if len(self.ids) else np.empty(0, np.uint32)
+        return known[at], ends[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
