@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # With ten bands of three draws, a pair at 0.8 shares a band in 99.9 % of cases.
 BANDS, ROWS = 10, 3
+# Texts of buckets that the first comparisons leave in several classes are drawn anew in longer bands: a pair at 0.8 still
+# shares one in 99.7 % of cases, one at 0.6 in a third instead of nine tenths.
+FINE_BANDS, FINE_ROWS = 40, 9
 HASH_BITS = 44
 # Document frequencies are counted in this many hashed buckets.  Only shingles
 # in more than a third of all documents weigh less, and at that size the other
@@ -39,6 +42,7 @@ _R = _random.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_random.gamma(2, 1, 1 << 16)).astype(np.float32)
 _BETA = _random.random(1 << 16).astype(np.float32)
 _UNIT = _LOG_C + _R * (_BETA - 1)  # the value drawn for a weight of 1
+_FINE_MULTIPLIERS = _random.integers(1, 1 << 63, FINE_BANDS * FINE_ROWS, dtype=np.uint64) | np.uint64(1)
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,12 +101,13 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.minimum(1, np.log(share) / np.log(FULL_WEIGHT_SHARE)).astype(np.float32)
 
 
-def band_keys(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def band_keys(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray = _MULTIPLIERS,
+              length: int = ROWS) -> np.ndarray:
     """(text, band); only for texts with shingles."""
     draws, starts, size = [], offsets[:-1], np.diff(offsets)
     special = np.flatnonzero(weights != 1)
     log_weight = np.log(weights[special])
-    for multiplier in _MULTIPLIERS:
+    for multiplier in multipliers:
         row = ((hashes * multiplier) >> np.uint64(48)).astype(np.uint16)
         value, drawn = _UNIT[row], hashes
         if len(special):
@@ -114,9 +119,9 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> n
         least = np.repeat(np.minimum.reduceat(value, starts), size)
         draws.append(np.minimum.reduceat(np.where(value == least, drawn, np.uint64(2 ** 64 - 1)), starts))
     keys = []
-    for band in range(BANDS):
+    for band in range(len(multipliers) // length):
         key = np.full(len(starts), band, np.uint64)
-        for draw in draws[band * ROWS:(band + 1) * ROWS]:
+        for draw in draws[band * length:(band + 1) * length]:
             key = _mix(key * PRIME + draw)
         keys.append(key.view(np.int64))
     return np.stack(keys, 1)
@@ -216,14 +221,33 @@ def shared_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
             .select("node", "weight", (F.col("weight") - F.coalesce("alone", F.lit(0.0))).alias("shared")))
 
 
+def fine_buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``key`` and ``node`` of the long bands that several of ``texts`` share."""
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, times, offsets = shingles(batch["text"])
+            there = np.flatnonzero(np.diff(offsets))
+            if len(there):
+                weights = (times * shared.value[_bucket(hashes)]).astype(np.float32)
+                keys = band_keys(hashes, weights, np.append(offsets[there], offsets[-1]), _FINE_MULTIPLIERS, FINE_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), batch["node"].take(pa.array(np.repeat(there, FINE_BANDS)))],
+                                                 names=["key", "node"])
+
+    drawn = stored(texts.select("node", "text").mapInArrow(draw, "key long, node string"), "fine-bands")
+    return drawn.join(drawn.groupBy("key").count().where("count > 1").select("key"), "key")
+
+
 def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """Classes of the texts that share a bucket (``key``, ``node``).
 
     Each bucket's most central text, the one with most company in all its
     buckets, is compared with the others.  Where that leaves a bucket in several
-    classes, its next texts are compared with those of other classes, eight
-    times as many in each pass, until every pair in a bucket is in one class,
-    has been compared, or has too little shared weight to be similar.
+    classes, its texts are drawn anew in longer bands, which unlike texts seldom
+    share.  The next texts of these new buckets are compared with those of other
+    classes, eight times as many in each pass, until every pair in a bucket is in
+    one class, has been compared, or has too little shared weight to be similar.
     """
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
     company = buckets.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
@@ -238,10 +262,14 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
         split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
         return placed.join(split, "key")
 
-    members = stored(in_split_buckets(buckets).drop("root"), "open-buckets")
-    weights = shared_weights(texts.join(members.select("node").distinct(), "node"), idf)
+    left = stored(in_split_buckets(buckets).select("node").distinct(), "open-texts")
+    left = stored(texts.join(left, "node"), "open-texts")
+    weights = shared_weights(left, idf)
     hopeful = weights.where(F.col("shared") >= SIMILARITY * F.col("weight") - 1e-6)
-    members = stored(members.join(hopeful, "node").withColumn("place", F.expr(
+    fine = stored(fine_buckets(left.join(hopeful.select("node"), "node"), idf), "fine-buckets")
+    sizes = fine.groupBy("key").agg(F.count("*").alias("n"))
+    company = fine.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
+    members = stored(fine.join(hopeful, "node").join(company, "node").withColumn("place", F.expr(
         "row_number() over (partition by key order by company desc, node desc)")).drop("company"), "open-buckets")
     low, high = 1, 8
     while True:

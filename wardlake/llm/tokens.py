@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 # Texts are encoded in slices of about this many bytes, which bounds the memory
 # of a worker whatever the size of Spark's batches.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 2_500_000
 # Distinct chunks remembered by a worker before it starts afresh.
 KNOWN_CHUNKS = 1_000_000
 
