@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 # With ten bands of three draws, a pair at 0.8 shares a band in 99.9 % of cases.
 BANDS, ROWS = 10, 3
 # Texts of buckets that the first comparisons leave in several classes are drawn anew in longer bands: a pair at 0.8 still
-# shares one in 99.7 % of cases, one at 0.6 in a third instead of nine tenths.
-FINE_BANDS, FINE_ROWS = 40, 9
+# shares one in 99.5 % of cases, one at 0.6 in a fifth instead of nine tenths.
+FINE_BANDS, FINE_ROWS = 60, 11
 HASH_BITS = 44
 # Document frequencies are counted in this many hashed buckets.  Only shingles
 # in more than a third of all documents weigh less, and at that size the other
@@ -246,7 +246,7 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     buckets, is compared with the others.  Where that leaves a bucket in several
     classes, its texts are drawn anew in longer bands, which unlike texts seldom
     share.  The next texts of these new buckets are compared with those of other
-    classes, eight times as many in each pass, until every pair in a bucket is in
+    classes, three times as many in each pass, until every pair in a bucket is in
     one class, has been compared, or has too little shared weight to be similar.
     """
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
@@ -271,7 +271,7 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     company = fine.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
     members = stored(fine.join(hopeful, "node").join(company, "node").withColumn("place", F.expr(
         "row_number() over (partition by key order by company desc, node desc)")).drop("company"), "open-buckets")
-    low, high = 1, 8
+    low, high = 1, 3
     while True:
         placed = stored(in_split_buckets(members), "open-buckets")
         if placed.where(F.col("place") > low).isEmpty():
@@ -287,7 +287,7 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
         if not found.isEmpty():
             links = links.union(found)
             classes = components(links)
-        low, high = high + 1, high * 8
+        low, high = high + 1, high * 3
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
