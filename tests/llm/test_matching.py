@@ -4,12 +4,13 @@ small rows made up for the tests."""
 import hashlib
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from wardlake.llm import licenses, search, token_alignment
+from wardlake.llm import licenses, personal_data, search, token_alignment
 from wardlake.llm.common import tokenizer_file
 
 SCHEMA = "doc_id long, text string, rank string, notice int, held string"
@@ -155,3 +156,11 @@ def test_empty_tables(spark, docs):
     assert search.search(none, items).count() == search.search(docs, items.limit(0)).count() == 0
     assert licenses.find_licenses(none).count() == 0
     assert token_alignment.link_strength(none, tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECES)).count() == 0
+
+
+def test_millions_of_characters_of_addresses_take_seconds():
+    # Made-up addresses and account numbers.
+    text = "".join(f"mail a{i}@mail.example.com, account {10**9 + i}; " for i in range(60_000))
+    begin = time.process_time()
+    kinds = [s.kind for s in personal_data.find_spans(text)]
+    assert kinds == ["email", "account"] * 60_000 and time.process_time() - begin < 30

@@ -11,7 +11,9 @@ that decides which spans count.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -129,10 +131,12 @@ def find_spans(text: str) -> list[Span]:
         found += [Span("phone", *m.span(), "") for m in PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
     candidates += [("secret", *m.span()) for m in KEY.finditer(text) if not m[0].isdigit()]
     taken = sorted((s.start, s.end) for s in found)
+    starts, reach, done = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)], 0
     for kind, start, end in sorted(candidates, key=lambda c: c[1:]):
-        if not any(a < end and start < b for a, b in taken):
+        # The furthest end of all spans that begin before this one ends.
+        if max(done, reach[bisect_left(starts, end)]) <= start:
             found.append(Span(kind, start, end, _votes(kind, text, start, end)))
-            taken.append((start, end))
+            done = end
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
