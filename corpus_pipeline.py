@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import decontamination, language, near_duplicates, packing, personal_data
-from wardlake.llm.common import read_table, stored, tokenizer_file
+from wardlake.llm.common import free_name, read_table, stored, tokenizer_file
 
 # Below this, no language stands out in a text.
 MIN_LANGUAGE_SCORE = 0.35
@@ -19,8 +19,9 @@ MIN_LANGUAGE_SCORE = 0.35
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a recognisable language."""
-    tagged = language.identify(docs, language.train(docs, F.lit(True)))
-    return tagged.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    found, score = free_name(docs, "found_language"), free_name(docs, "language_score")
+    tagged = language.identify(docs, language.train(docs, F.lit(True)), found, score)
+    return tagged.where((F.col(found) != "und") & (F.col(score) >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wardlake.llm import (decontamination, language, near_duplicates, packing, personal_data, quality, repeated_text, sharding,
                           token_files, warc)
 from wardlake.llm.common import tokenizer_file
@@ -261,3 +262,21 @@ def test_numbers_side_by_side_are_masked(spark):
     lambda d: language.identify(d, language.train(d, d["doc_id"].isNotNull()))])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_with_names_of_the_operators_stay(spark):
+    texts = [prose(seed, 60) for seed in (40, 40, 41, 42)]
+    docs = spark.createDataFrame([(i, t, "en", 10 + i, 0.5, "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, _row int, score double, lang_pred string")
+    items = spark.createDataFrame([(1, texts[2])], "item_id long, text string")
+    kept = decontamination.remove_contaminated(near_duplicates.drop_near_duplicates(docs), items)
+    tagged = corpus_pipeline.keep_known_languages(spark, kept, "")
+    assert sorted((r["doc_id"], r["_row"], r["score"], r["lang_pred"]) for r in tagged.collect()) == [(0, 10, 0.5, "x"), (3, 13, 0.5, "x")]
+
+
+def test_prose_in_other_scripts_is_kept(spark):
+    russian = ("Река была старше любой карты, и зимой вода уходила под лёд к морю, которого много лет не видел ни один корабль, "
+               "пока люди на обоих берегах хранили огонь для тех, кто ещё мог вернуться домой.")
+    rows = [(1, russian), (2, " ".join(f"keyword{i}" for i in range(40)))]
+    found = {r["doc_id"]: r["kept"] for r in quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: True, 2: False}

@@ -22,11 +22,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame, job: str) -> DataFrame:
-    """``df`` with ``_row``, a number of its own for each row, whatever ids
-    repeat or are null.  It is stored, as a second reading could number the
-    rows otherwise."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), job)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_keys(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``df`` with a number of its own for each row, whatever ids repeat or are
+    null, and the name of that column.  It is stored, as a second reading could
+    number the rows otherwise."""
+    row = free_name(df, "_row")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), job), row
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

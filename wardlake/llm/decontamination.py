@@ -65,7 +65,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     highest share; null ids are reported as null; other columns are ignored.
     """
     # The search goes by row, as items without an id must be found too.
-    items = with_row_keys(items.select(F.col("item_id").alias("given_id"), "text"), "searched-items").withColumnRenamed("_row", "item_id")
+    items, row = with_row_keys(items.select(F.col("item_id").alias("given_id"), "text"), "searched-items")
+    items = items.withColumnRenamed(row, "item_id")
     hashed = _with_shingle_hashes(docs.select("doc_id", _words(F.col("text")).alias("words")))
     # The outer form keeps Spark from filtering on the size of ``hashes``, which
     # would work them out once more at the scan.
@@ -89,9 +90,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows in whose text no item was found, with all their columns.  Other
     rows with the same ``doc_id`` have no part in it."""
-    rows = with_row_keys(docs, "searched-rows")
-    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    rows, row = with_row_keys(docs, "searched-rows")
+    found = find_items(rows.select(F.col(row).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(found, row, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

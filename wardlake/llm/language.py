@@ -176,13 +176,15 @@ def train(docs: DataFrame, usable: Column) -> ByteTagger | None:
     return tagger
 
 
-def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
-    """All columns of ``docs`` with ``lang_pred`` and its probability ``score``.
+def identify(docs: DataFrame, tagger: ByteTagger | None, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """All columns of ``docs`` with the predicted ``language`` and its
+    probability ``score``; the arguments name the two columns, which replace
+    columns of these names.
 
     A text that is null or has no letter gets ``und`` and 0.  So does every
     text if there was nothing to learn from.  Repeated rows get equal results.
     """
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    columns = [c for c in docs.columns if c not in (language, score)]
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -193,9 +195,9 @@ def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), pa.array(np.where(letters, names, "und"), pa.string()),
                  pa.array(np.where(letters, np.clip(found[np.arange(len(best)), best], 0, 1), 0.0))],
-                names=[*columns, "lang_pred", "score"])
+                names=[*columns, language, score])
 
-    schema = docs.select(columns).schema.add("lang_pred", "string").add("score", "double")
+    schema = docs.select(columns).schema.add(language, "string").add(score, "double")
     return docs.select(columns).mapInArrow(tag, schema)
 
 

@@ -316,11 +316,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class: that of smallest id, or without an
     id where the class has none.  Repeated and null ids are rows like others."""
-    rows = with_row_keys(docs, "near-duplicate-rows")
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    kept = (rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, row = with_row_keys(docs, "near-duplicate-rows")
+    classes = near_duplicate_classes(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    kept = (rows.select(row, "doc_id").join(classes, row).groupBy("class_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", row)).alias("first")).select(f"first.{row}"))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

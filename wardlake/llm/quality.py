@@ -20,8 +20,9 @@ STOP_WORDS = [
 ]
 
 # Ratio, its measure over the measure it is divided by, and the values allowed.
-# The bounds leave prose of any length and language alone and fall on tables,
-# markup, keyword lists and shouted text.
+# The bounds leave prose of any length alone and fall on tables, markup, keyword
+# lists and shouted text.  Texts in other scripts than the stop words have no
+# stop-word ratio, and a rule without a ratio does not apply.
 THRESHOLDS = [
     ("mean_word_length", "word_chars", "n_words", 2.0, 15.0),
     ("symbol_ratio", "n_symbols", "n_words", 0.0, 0.1),
@@ -41,6 +42,12 @@ def _count_chars(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
 
+def _latin(text: Column) -> Column:
+    """Whether fewer than half of the characters need more than one byte of
+    UTF-8, as accents in Latin script do."""
+    return 2 * (F.octet_length(text) - F.length(text)) <= F.length(F.translate(text, SPACE, ""))
+
+
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """``n_repeat_words``: words inside windows of eight words that occur twice
     or more in their text.  Windows are compared by 64-bit hashes; texts
@@ -79,7 +86,7 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.size("lines").cast("long").alias("n_lines"),
         _count_chars(F.col("text"), "!").cast("long").alias("n_exclamations"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"))
+        F.when(_latin(F.col("text")), F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long")).alias("n_stop_words"))
 
 
 def apply_rules(docs: DataFrame, thresholds: list[tuple[str, str, str, float, float]] = THRESHOLDS) -> DataFrame:
@@ -95,7 +102,7 @@ def apply_rules(docs: DataFrame, thresholds: list[tuple[str, str, str, float, fl
     ratios = [(F.col(part) / F.greatest(F.col(whole), F.lit(1))).alias(name) for name, part, whole, _, _ in thresholds]
     kept = ~F.col("base_failed")
     for name, _, _, low, high in thresholds:
-        kept &= F.col(name).between(low, high)
+        kept &= F.coalesce(F.col(name).between(low, high), F.lit(True))
     return measured.select("*", *ratios, base_failed.alias("base_failed")).withColumn("kept", kept)
 
 
