@@ -280,3 +280,14 @@ def test_prose_in_other_scripts_is_kept(spark):
     rows = [(1, russian), (2, " ".join(f"keyword{i}" for i in range(40)))]
     found = {r["doc_id"]: r["kept"] for r in quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: True, 2: False}
+
+
+def test_archive_files_are_cut_by_their_bytes(spark, tmp_path):
+    random = np.random.default_rng(8)
+    pages = [(i, None, random.bytes(3000).hex()) for i in range(400)]
+    path = tmp_path / "cut"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(path), block_bytes=10_000)
+    sizes = [f.stat().st_size for f in path.glob("part-*")]
+    assert len(sizes) > 4 and max(sizes) < warc.BLOCKS_PER_FILE * 15_000
+    found = {r["page_id"]: bytes(r["payload"]).decode() for r in warc.read_archives(spark, str(path)).collect()}
+    assert found == {i: html for i, _, html in pages}

@@ -25,7 +25,9 @@ from wardlake.session import run_dir
 
 # Equal payloads from this size on are stored once and revisited.
 MIN_SHARED_BYTES = 100
-RECORDS_PER_FILE = 20_000
+# Records are written in blocks of at least this many bytes, a few to a file, as
+# a reader holds a whole file at once.
+BLOCK_BYTES, BLOCKS_PER_FILE = 8 << 20, 16
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 # Spark's text writer ends each row with this: an empty gzip member.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -143,12 +145,13 @@ def salvage(content: bytes) -> Iterator[Record]:
         yield Record("gap", start=gap, end=len(content))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Of rows with equal payloads of 100 bytes or more, those with the smallest
     ``page_id`` hold the payload and the others refer to it.  A null text is
-    an empty payload; rows without a ``page_id`` hold their payload.
+    an empty payload; rows without a ``page_id`` hold their payload.  A file ends
+    after 16 blocks of ``block_bytes``, each up to a record longer.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -156,17 +159,24 @@ def write_archives(pages: DataFrame, path: str) -> None:
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
         for batch in batches:
-            records = [write_record(*(row[k] for k in ("page_id", "url", "payload", "digest", "refers_to")))
-                       for start in range(0, batch.num_rows, 500) for row in batch.slice(start, 500).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
+            for start in range(0, batch.num_rows, 500):
+                for row in batch.slice(start, 500).to_pylist():
+                    block.append(write_record(*(row[k] for k in ("page_id", "url", "payload", "digest", "refers_to"))))
+                    size += len(block[-1])
+                    if size >= block_bytes:
+                        yield pa.RecordBatch.from_arrays([pa.array([b"".join(block)], pa.binary())], names=["block"])
+                        block, size = [], 0
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(block)], pa.binary())], names=["block"])
 
     built = hashed.join(shared, "digest", "left").select(
         "page_id", "url", "payload", "digest",
-        F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to")).mapInArrow(build, "record binary")
+        F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to")).mapInArrow(build, "block binary")
     # As text, bytes are written as they are; the encoding is that of the separator.
-    (built.select(F.col("record").cast("string")).write.option("encoding", "ISO-8859-1")
-     .option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    (built.select(F.col("block").cast("string")).write.option("encoding", "ISO-8859-1")
+     .option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
