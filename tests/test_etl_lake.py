@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows, duck_frame
 from wardlake.operators.latest import latest_by
 from wardlake.plans import etl, lake, marts
+from wardlake.sources.lake import list_dirs
 
 
 def test_incremental_load_and_rerun(spark, sf0001, tmp_path):
@@ -39,11 +40,16 @@ def test_apply_batches_resumes(spark, sf0001, tmp_path):
     n = etl.apply_admission_batches(spark, sf0001, target, batches_per_commit=40)
     assert n > 0
     assert etl.apply_admission_batches(spark, sf0001, target) == 0
-    got = spark.read.parquet(f"{target}/admissions/v={len(range(0, n, 40))}")
+    assert len(list_dirs(spark, f"{target}/admissions")) == len(range(0, n, 40))
     adm = spark.read.parquet(f"{sf0001}/admissions.parquet").where("admission_id IS NOT NULL")
-    want = latest_by(adm, ["admission_id"], ["batch_id", "landed_at", "line_no"])
-    assert got.count() == want.count()
-    assert got.select(*want.columns).exceptAll(want).count() == 0
+    middle = sorted(r.batch_id for r in adm.select("batch_id").distinct().collect())[n // 2]
+    for batch, rows in ((None, adm), (middle, adm.where(F.col("batch_id") <= middle))):
+        got = etl.applied_admissions(spark, target, batch)
+        want = latest_by(rows, ["admission_id"], ["batch_id", "landed_at", "line_no"])
+        assert got.count() == want.count()
+        assert got.select(*want.columns).exceptAll(want).count() == 0
+    written = spark.read.parquet(f"{target}/admissions").count()
+    assert written == adm.select("batch_id", "admission_id").distinct().count(), "a batch writes its own rows only"
 
 
 def test_bronze_round_trip(spark, sf0001, tmp_path):
