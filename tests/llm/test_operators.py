@@ -216,6 +216,17 @@ def test_repeated_text_across_blocks_and_passages(spark):
     check_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"), rows)
 
 
+def test_text_of_one_document_only_is_not_compared(spark):
+    random = np.random.default_rng(12)
+    alone, passage = (random.bytes(n).hex() for n in (4000, 60))
+    texts = [alone, random.bytes(4000).hex() + passage, passage + random.bytes(4000).hex()]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc long, text_key long, text string")
+    marks = repeated_text._shared_marks(docs, 3)
+    runs = repeated_text._shared_runs(docs.join(marks, "text_key").select("doc", "text_key", "text", "marks"), 3).collect()
+    assert {r["doc"] for r in runs} == {1, 2}
+    assert sum(len(r["data"]) - 49 for r in runs) < 400
+
+
 def check_repeated_text(docs, rows):
     found = {r["doc_id"]: r for r in repeated_text.remove_repeated(docs).collect()}
     texts = sorted(((-1 if i is None else i, (t or "").encode()) for i, t, *_ in rows))

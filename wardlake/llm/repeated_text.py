@@ -1,16 +1,15 @@
 """Removal of 50-byte strings that an earlier document already has.
 
-Most text is unique, so texts are first cut into runs of neighbouring starts
-whose 50-byte strings share a fingerprint: the least hash of the shorter strings
+Equal texts are settled first: only the one of smallest id takes part.  Most of
+the other text is unique, so texts are cut into runs of neighbouring starts whose
+50-byte strings share a fingerprint: the least hash of the shorter strings
 inside.  Equal strings have equal fingerprints, so only runs whose fingerprint
-occurs in several documents matter.  A run that equals one of an earlier
-document goes as a whole; that document's copy stands for it from there on.
-
-The suffixes of the runs that remain are ordered by their first 50 bytes with a
-difference cover: triples of symbols at two of every three positions are sorted
-and named by rank, pairs of names stand for 48 bytes, and the other suffixes are
-merged in through the sampled positions next to them.  Two positions always have
-a sampled one at a common distance, so equal strings meet under the same names.
+occurs in several texts matter.  Fingerprints are compared first, packed by
+their last bits; the bytes of a run travel only if its fingerprint is shared.
+
+The suffixes of the runs that remain, cut to 50 bytes, are put in order, each
+group of fingerprints by itself.  Equal strings then stand next to each other,
+and the smallest document among them keeps its copy.
 """
 
 from __future__ import annotations
@@ -27,22 +26,23 @@ from wardlake.llm.common import read_table, stored
 from wardlake.llm.tokens import slices
 
 LENGTH = 50
-# A fingerprint is the least hash of the 24-byte strings in a 50-byte string.
-GRAM = 24
-# Texts are fingerprinted in blocks of this many starts, and sorted in passages
-# of at most PASSAGE starts.
+# A fingerprint is the least hash of the 16-byte strings in a 50-byte string.
+GRAM = 16
+# Texts are fingerprinted in blocks of this many starts; a run has at most
+# PASSAGE starts, also in text that repeats itself.
 BLOCK, PASSAGE = 1 << 18, 4096
-# A symbol is 8 bytes, a triple of symbols 24, and two triples 48.
-SYMBOL, TRIPLE = 8, 24
+# The last bits of a fingerprint choose the group that it is compared in, so many
+# that a group stands for about this many bytes of text.  The 32 bits before them
+# tell the fingerprints of a group apart.
+GROUP_BYTES, MARK_BITS = 1 << 21, 32
 
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POWER, _INVERSE = (np.cumprod(np.full(BLOCK + LENGTH, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint at every start, and running sums from which the hash of
-    any part of ``data`` follows."""
+def _fingerprints(data: np.ndarray, bits: int) -> np.ndarray:
+    """The fingerprint, a number of ``bits`` bits, at every start."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * _POWER[:len(data)])])
     least = (sums[GRAM:] - sums[:-GRAM]) * _INVERSE[:len(sums) - GRAM]
     least = (least ^ (least >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -52,134 +52,131 @@ def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return least, sums
-
-
-def _runs(docs: DataFrame) -> DataFrame:
-    """``start`` and ``n`` of each run of starts with one fingerprint
-    (``mark``), and a hash of all bytes that its strings cover (``body``)."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The least of many hashes has small first bits, so these are mixed again.
+    return ((least * np.uint64(_BASE)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _runs(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, where each text begins among them, and the runs
+    of starts with one fingerprint: text, place among all bytes, number of
+    starts and fingerprint."""
+    size = pc.binary_length(texts).to_numpy().astype(np.int64)
+    data, ends = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8), np.cumsum(size)
+    found = [(np.empty(0, np.int64),) * 4]
+    for block in range(0, len(data) - LENGTH + 1, BLOCK):
+        mark = _fingerprints(data[block:block + BLOCK + LENGTH - 1], bits)
+        at = np.arange(block, block + len(mark))
+        row = np.repeat(np.arange(len(size)), np.diff(np.clip(ends, block, block + len(mark)), prepend=block))
+        inside = at + LENGTH <= ends[row]
+        mark, at, row = mark[inside], at[inside], row[inside]
+        if len(at):
+            first = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]) | (at[1:] % PASSAGE == 0)))
+            found.append((row[first], at[first], np.diff(np.append(first, len(at))), mark[first]))
+    return data, ends - size, *(np.concatenate(c) for c in zip(*found))
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` cut at ``ends``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+
+
+def _shared_marks(docs: DataFrame, group_bits: int) -> DataFrame:
+    """``text_key`` and ``marks``, the fingerprints of a text that other texts have too."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            size = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            data, ends = np.frombuffer("".join(batch["text"].to_pylist()).encode(), np.uint8), np.cumsum(size)
-            for block in range(0, len(data) - LENGTH + 1, BLOCK):
-                least, sums = _fingerprints(data[block:block + BLOCK + LENGTH - 1])
-                at = np.arange(len(least))
-                row = np.searchsorted(ends, at + block, side="right")
-                inside = np.flatnonzero(at + block + LENGTH <= ends[row])
-                if not len(inside):
-                    continue
-                least, row = least[inside], row[inside]
-                first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1])))
-                n = np.diff(np.append(first, len(least)))
-                start, row = inside[first], row[first]
-                body = (sums[start + n + LENGTH - 1] - sums[start]) * _INVERSE[start]
-                owner = pa.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(owner), batch["text_key"].take(owner), pa.array((start + block - ends[row] + size[row]).astype(np.int32)),
-                     pa.array(n.astype(np.int32)), pa.array(least[first].view(np.int64)), pa.array(body.view(np.int64))],
-                    names=["doc", "text_key", "start", "n", "mark", "body"])
-
-    return docs.select("doc", "text_key", "text").mapInArrow(cut, "doc long, text_key long, start int, n int, mark long, body long")
-
-
-def _passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The text of neighbouring ``runs``: ``data`` holds all strings that begin
-    at the ``n`` starts from ``start`` on."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows = []
-            for doc, key, text, spans in zip(*(batch[c] for c in ("doc", "text_key", "text", "spans"))):
-                data = text.as_py().encode()
-                spans = np.array(sorted((s["start"], s["n"]) for s in spans.as_py()))
-                ends = spans.sum(1)
-                first = np.flatnonzero(np.append(True, spans[1:, 0] > ends[:-1]))
-                for low, high in zip(spans[first, 0].tolist(), ends[np.append(first[1:], len(spans)) - 1].tolist()):
-                    rows += [(doc.as_py(), key.as_py(), at, min(PASSAGE, high - at), data[at:min(at + PASSAGE, high) + LENGTH - 1])
-                             for at in range(low, high, PASSAGE)]
-            columns = list(zip(*rows)) or [()] * 5
+            _, _, row, _, _, mark = _runs(batch["text"], MARK_BITS + group_bits)
+            group = (mark & ((1 << group_bits) - 1)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            group, ends = np.unique(group, return_counts=True)
+            ends = np.cumsum(ends)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                names=["doc", "text_key", "start", "n", "data"])
+                [pa.array(group), _binary((mark[order] >> group_bits).astype(np.uint32), ends * 4),
+                 _binary(batch["text_key"].to_numpy()[row[order]], ends * 8)], names=["part", "marks", "texts"])
 
-    spans = runs.groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    return (docs.join(spans, ["doc", "text_key"]).select("doc", "text_key", "text", "spans")
-            .mapInArrow(cut, "doc long, text_key long, start int, n int, data binary"))
+    def compare(table: pa.Table) -> pa.Table:
+        mark, text = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("marks", np.uint32), ("texts", np.int64)))
+        order = np.argsort(mark, kind="stable")
+        mark, text = mark[order], text[order]
+        first = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+        several = np.repeat(np.minimum.reduceat(text, first) < np.maximum.reduceat(text, first), np.diff(np.append(first, len(mark))))
+        return pa.table({"text_key": text[several], "mark": (mark[several].astype(np.int64) << group_bits) | table["part"][0].as_py()})
 
+    return (docs.select("text_key", "text").mapInArrow(pack, "part int, marks binary, texts binary")
+            .groupBy("part").applyInArrow(compare, "text_key long, mark long").groupBy("text_key").agg(F.collect_set("mark").alias("marks")))
 
-def _positions(data: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of a batch of passages, and where ``length`` bytes fit: the
-    place among all bytes, the passage, and the place within it."""
-    size = pc.binary_length(data).to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(size)), size)
-    at = np.arange(len(row)) - (np.cumsum(size) - size)[row]
-    place = np.flatnonzero(at + length <= size[row])
-    return np.frombuffer(b"".join(data.to_pylist()), np.uint8), place, row[place], at[place]
 
+def _shared_runs(docs: DataFrame, group_bits: int) -> DataFrame:
+    """The runs of ``docs`` whose fingerprint is among their ``marks``: ``data``
+    holds all strings that begin at the starts from ``start`` on."""
+    bits = MARK_BITS + group_bits
 
-def _named_triples(passages: DataFrame) -> DataFrame:
-    """``names`` of the triples at two of every three positions of a passage,
-    in order.  A name is the rank of its triple among all."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
-            data, place, row, at = _positions(batch["data"], TRIPLE)
-            place, row, at = (c[at % 3 > 0] for c in (place, row, at))
-            symbols = np.zeros(max(len(data) - SYMBOL + 1, 0), np.int64)
-            for k in range(SYMBOL):
-                symbols = (symbols << 8) | data[k:k + len(symbols)]
+        for batch in slices(batches):
+            data, begin, row, at, n, mark = _runs(batch["text"], bits)
+            marks = batch["marks"]
+            wanted = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).to_numpy())
+            # Numbers of texts in a slice and fingerprints fit into 64 bits together.
+            chosen = np.isin((row << bits) | mark, (wanted << bits) | marks.flatten().to_numpy())
+            row, at, n, mark = (c[chosen] for c in (row, at, n, mark))
+            size = n + LENGTH - 1
+            ends = np.cumsum(size)
+            place = np.repeat(at - ends + size, size) + np.arange(size.sum())
+            owner = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch["passage"].take(pa.array(row)), pa.array(at.astype(np.int32)),
-                 *(pa.array(symbols[place + k * SYMBOL]) for k in range(3))], names=["passage", "at", "x", "y", "z"])
-
-    triples = passages.select("passage", "data").mapInArrow(cut, "passage long, at int, x long, y long, z long")
-    ranks = stored(triples.select("x", "y", "z").distinct().orderBy("x", "y", "z").withColumn("name", F.monotonically_increasing_id()),
-                   "names")
-    return (triples.join(ranks, ["x", "y", "z"]).groupBy("passage")
-            .agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("named")).select("passage", F.col("named.name").alias("names")))
-
-
-def _strings(passages: DataFrame) -> DataFrame:
-    """Every string of the passages under the names of the sampled positions up
-    to two bytes after its start; ``ends`` are the bytes outside the names."""
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
-            data, place, _, at = _positions(batch["data"], TRIPLE)
-            name = np.zeros(len(data), np.int64)
-            name[place[at % 3 > 0]] = batch["names"].flatten().to_numpy()
-            data, place, row, at = _positions(batch["data"], LENGTH)
-            for shift in range(3):
-                chosen = (at + shift) % 3 > 0
-                start, owner = place[chosen], pa.array(row[chosen])
-                left, right = (data[start + k].astype(np.int32) for k in (*range(shift), *range(shift + 2 * TRIPLE, LENGTH)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(owner), batch["passage"].take(owner), pa.array(at[chosen].astype(np.int32)), pa.array(name[start + shift]),
-                     pa.array(name[start + shift + TRIPLE]), pa.array((shift << 16) + (left << 8) + right)],
-                    names=["doc", "passage", "at", "name", "next", "ends"])
-
-    return (passages.join(_named_triples(passages), "passage").select("doc", "passage", "data", "names")
-            .mapInArrow(merge, "doc long, passage long, at int, name long, next long, ends int"))
+                [pa.array((mark & ((1 << group_bits) - 1)).astype(np.int32)), batch["doc"].take(owner), batch["text_key"].take(owner),
+                 pa.array((at - begin[row]).astype(np.int32)), _binary(data[place], ends)], names=["part", "doc", "text_key", "start", "data"])
+
+    return docs.select("doc", "text_key", "text", "marks").mapInArrow(cut, "part int, doc long, text_key long, start int, data binary")
+
+
+def _later_strings(runs: pa.Table) -> pa.Table:
+    """Where strings of ``runs`` begin that a smaller document among them has."""
+    coded = pc.dictionary_encode(runs["data"].combine_chunks())
+    if isinstance(coded, pa.ChunkedArray):
+        coded = coded.combine_chunks()
+    body, doc = coded.indices.to_numpy(), runs["doc"].to_numpy()
+    holder = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(holder, body, doc)
+
+    # All suffixes of the different bodies, in order.
+    size = pc.binary_length(coded.dictionary).to_numpy().astype(np.int64)
+    count = size - LENGTH + 1
+    begin = np.cumsum(count) - count
+    owner = np.repeat(np.arange(len(size)), count)
+    place = np.arange(len(owner)) + (np.cumsum(size) - size - begin)[owner]
+    data = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8)
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[place].view(f"S{LENGTH}").ravel()
+    order = np.argsort(strings, kind="stable")
+    strings = strings[order]
+    first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = np.repeat(np.minimum.reduceat(holder[owner[order]], first), np.diff(np.append(first, len(order))))
+
+    n = count[body]
+    run = np.repeat(np.arange(len(body)), n)
+    at = np.arange(len(run)) - (np.cumsum(n) - n)[run]
+    gone = earliest[begin[body][run] + at] < doc[run]
+    low = np.flatnonzero(gone & (np.append(True, ~gone[:-1]) | (at == 0)))
+    high = np.flatnonzero(gone & (np.append(~gone[1:], True) | (at == n[run] - 1)))
+    row = run[low]
+    return pa.table({"doc": doc[row], "text_key": runs["text_key"].to_numpy()[row],
+                     "start": (runs["start"].to_numpy()[row] + at[low]).astype(np.int32), "n": (high - low + 1).astype(np.int32)})
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc``, ``text_key`` and ``spans`` (``start``, ``n``): where strings of
     50 bytes begin that also begin in a smaller ``doc``."""
-    runs = _runs(docs)
-    several = F.min("doc") < F.max("doc")
-    shared = runs.groupBy("mark").agg(several.alias("shared")).where("shared").select("mark")
-    runs = stored(runs.join(shared, "mark"), "shared-runs")
-    first = stored(runs.groupBy("mark", "body").agg(F.min("doc").alias("first")), "first-runs")
-    rivals = first.groupBy("mark").agg((F.min("first") < F.max("first")).alias("rivals"))
-    placed = runs.join(first, ["mark", "body"])
-    copies = placed.where("doc > first").select("doc", "text_key", "start", "n")
-    unclear = placed.where("doc = first").join(rivals.where("rivals"), "mark")
-    passages = stored(_passages(docs, unclear).withColumn("passage", F.monotonically_increasing_id()), "passages")
-    strings = stored(_strings(passages), "strings")
-    keys = ["name", "next", "ends"]
-    earliest = strings.groupBy(keys).agg(F.min("doc").alias("first"), several.alias("shared")).where("shared").drop("shared")
-    repeated = (strings.join(earliest, keys).where("doc > first").select("passage", "at").distinct()
-                .join(passages.select("passage", "doc", "text_key", "start"), "passage")
-                .select("doc", "text_key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n")))
-    return copies.union(repeated).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    keys = ["doc", "text_key"]
+    known = stored(docs.select(*keys, F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("size"))
+                   .where(F.col("size") >= LENGTH), "text-digests")
+    placed = known.join(known.groupBy("digest").agg(F.min("doc").alias("first")), "digest")
+    copies = placed.where("doc > first").select(*keys, F.lit(0).alias("start"), (F.col("size") - LENGTH + 1).alias("n"))
+    group_bits = ((known.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES).bit_length()
+    firsts = placed.where("doc = first").select(keys).distinct()
+    marks = stored(firsts.join(_shared_marks(docs, group_bits), "text_key"), "shared-fingerprints")
+    later = _shared_runs(docs.join(marks, keys), group_bits).groupBy("part").applyInArrow(
+        _later_strings, "doc long, text_key long, start int, n int")
+    return stored(copies.union(later).groupBy(keys).agg(F.collect_list(F.struct("start", "n")).alias("spans")), "repeated-starts")
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
