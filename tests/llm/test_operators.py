@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wardlake.llm import (decontamination, language, near_duplicates, packing, personal_data, quality, repeated_text, sharding,
@@ -204,6 +205,26 @@ def test_rows_with_repeated_ids_are_dropped_one_by_one(spark):
     assert sorted(clean, key=str) == sorted([rows[3], rows[6], rows[7]], key=str)
 
 
+def test_near_duplicate_pairs_are_compared_in_many_parts(spark):
+    # Made-up texts that differ in one word.
+    texts = spark.createDataFrame([(str(i), " ".join([f"w{k}" for k in range(60)] + [f"end{i}"])) for i in range(40)], "node string, text string")
+    pairs = spark.createDataFrame([("0", str(i)) for i in range(1, 40)], "a string, b string").coalesce(1)
+    found = near_duplicates.similar(pairs, texts, np.ones(near_duplicates.BUCKETS, np.float32)).withColumn("part", F.spark_partition_id())
+    rows = found.collect()
+    assert sorted(int(r.b) for r in rows) == list(range(1, 40))
+    assert len({r.part for r in rows}) > 1
+
+
+def test_components_of_few_and_many_links(spark, monkeypatch):
+    links = [(f"{i:03}", f"{i + 1:03}") for i in range(40) if i % 10 != 9] + [("005", "003"), ("000", "000")]
+    table = near_duplicates.stored(spark.createDataFrame(links, "a string, b string"), "test-links")
+    wanted = {f"{i:03}": f"{i // 10 * 10:03}" for i in range(40) if i % 10}
+    for few in (near_duplicates.FEW_LINKS, 0):
+        monkeypatch.setattr(near_duplicates, "FEW_LINKS", few)
+        found = [tuple(r) for r in near_duplicates.components(table).select("node", "root").collect()]
+        assert len(found) == len(wanted) and dict(found) == wanted
+
+
 def test_repeated_text_matches_a_plain_search(docs, rows):
     check_repeated_text(docs, rows)
 

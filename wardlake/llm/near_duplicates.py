@@ -34,6 +34,8 @@ HASH_BITS = 44
 # shingles of a bucket do not matter.
 BUCKETS = 1 << 16
 FULL_WEIGHT_SHARE = 1 / 3
+# Up to so many links (about 2 MB) are sent to every executor instead of being shuffled.
+FEW_LINKS = 20_000
 
 _random = np.random.default_rng(7)
 _MULTIPLIERS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -175,30 +177,37 @@ def similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left, right = (texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
+    # A fixed number of parts: few bytes are much work here, and a part with many pairs of texts needs much memory.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pairs.join(left, "a").repartition(parts, "b").join(right, "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(verify, "a string, b string"))
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node that links (a, b) connect it
-    with.  Alternates two steps that hang each node's neighbours under its
+    """``node`` and ``root``, the smallest node that stored links (a, b) connect
+    it with.  Alternates two steps that hang each node's neighbours under its
     smallest one, until nothing changes."""
     def mark(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    def sent(nodes: DataFrame) -> DataFrame:
+        return F.broadcast(nodes) if before[0] <= FEW_LINKS else nodes
+
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     before = mark(edges)
     while before[0]:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = both.where("b > a").join(sent(least), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
-        edges = stored(smaller.where("a != b").distinct(), "links")
+        smaller = larger.join(sent(least), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
+        hung = smaller.where("a != b").distinct()
+        edges = stored(hung.coalesce(4) if before[0] <= FEW_LINKS else hung, "links")
         after = mark(edges)
         if after == before:
             break
         before = after
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return sent(edges.select(F.col("a").alias("node"), F.col("b").alias("root")))
 
 
 def shared_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -222,7 +231,8 @@ def shared_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def fine_buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``key`` and ``node`` of the long bands that several of ``texts`` share."""
+    """``key`` and ``node`` of the long bands that several of ``texts`` share,
+    and ``n``, how many do."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,11 +246,11 @@ def fine_buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                                                  names=["key", "node"])
 
     drawn = stored(texts.select("node", "text").mapInArrow(draw, "key long, node string"), "fine-bands")
-    return drawn.join(drawn.groupBy("key").count().where("count > 1").select("key"), "key")
+    return drawn.join(drawn.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
 
 
 def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Classes of the texts that share a bucket (``key``, ``node``).
+    """Classes of the texts that share a bucket (``key``, ``node``, and ``n``, its number of texts).
 
     Each bucket's most central text, the one with most company in all its
     buckets, is compared with the others.  Where that leaves a bucket in several
@@ -248,9 +258,10 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     share.  The next texts of these new buckets are compared with those of other
     classes, three times as many in each pass, until every pair in a bucket is in
     one class, has been compared, or has too little shared weight to be similar.
+    Small passes save comparisons only while classes merge; after one without a
+    new link the next is larger.
     """
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
-    company = buckets.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
+    company = buckets.groupBy("node").agg(F.sum("n").alias("company"))
     buckets = stored(buckets.join(company, "node"), "buckets")
     first = buckets.groupBy("key").agg(F.max(F.struct("company", "node")).alias("first")).select("key", F.col("first.node").alias("a"))
     pairs = buckets.join(first, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
@@ -262,20 +273,16 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
         split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
         return placed.join(split, "key")
 
-    left = stored(in_split_buckets(buckets).select("node").distinct(), "open-texts")
-    left = stored(texts.join(left, "node"), "open-texts")
+    left = stored(texts.join(in_split_buckets(buckets).select("node").distinct(), "node"), "open-texts")
     weights = shared_weights(left, idf)
     hopeful = weights.where(F.col("shared") >= SIMILARITY * F.col("weight") - 1e-6)
     fine = stored(fine_buckets(left.join(hopeful.select("node"), "node"), idf), "fine-buckets")
-    sizes = fine.groupBy("key").agg(F.count("*").alias("n"))
-    company = fine.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company"))
+    company = fine.groupBy("node").agg(F.sum("n").alias("company"))
     members = stored(fine.join(hopeful, "node").join(company, "node").withColumn("place", F.expr(
-        "row_number() over (partition by key order by company desc, node desc)")).drop("company"), "open-buckets")
+        "row_number() over (partition by key order by company desc, node desc)")).drop("company", "n"), "open-buckets")
+    placed = stored(in_split_buckets(members), "open-buckets")
     low, high = 1, 3
-    while True:
-        placed = stored(in_split_buckets(members), "open-buckets")
-        if placed.where(F.col("place") > low).isEmpty():
-            return classes
+    while not placed.where(F.col("place") > low).isEmpty():
         centre = placed.where(F.col("place").between(low, high)).select(
             "key", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "place", "weight", "shared")])
         # A similarity s needs a common weight of s / (1 + s) of both weights.
@@ -284,10 +291,14 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
                              & (F.col("root") != F.col("root_a")) & enough)
                  .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
         found = stored(similar(pairs, texts, idf), "similar")
-        if not found.isEmpty():
+        if found.isEmpty():
+            low, high = high + 1, high * 27
+        else:
             links = links.union(found)
             classes = components(links)
-        low, high = high + 1, high * 3
+            placed = stored(in_split_buckets(members), "open-buckets")
+            low, high = high + 1, high * 3
+    return classes
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -302,12 +313,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     drawn = stored(sketch(docs, idf), "sketches")
     distinct = drawn.groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     keys = distinct.select("node", F.col("first.doc_id").alias("doc_id"), F.explode_outer("first.bands").alias("key")).where("key is not null")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(keys.join(shared, "key"), "shared-keys")
     wanted = buckets.select("node", "doc_id").distinct().withColumnRenamed("doc_id", "first_id")
     rows = _nodes(docs).join(wanted, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = stored(rows.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-    classes = link_texts(buckets.select("key", "node"), texts, idf)
+    classes = link_texts(buckets.select("key", "node", "n"), texts, idf)
     placed = drawn.select("doc_id", "node").join(classes, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return placed.join(smallest, "root").select("doc_id", "class_id")
