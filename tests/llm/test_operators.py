@@ -215,6 +215,32 @@ def test_near_duplicate_pairs_are_compared_in_many_parts(spark):
     assert len({r.part for r in rows}) > 1
 
 
+def test_texts_that_are_nearly_similar_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of one text, each with four of 36 edits; two copies have one edit in common at most and are 0.66 similar at most.
+    random, edits = np.random.default_rng(5), []
+    for _ in range(4000):
+        drawn = set(random.choice(36, 4, replace=False).tolist())
+        if all(len(drawn & other) < 2 for other in edits):
+            edits.append(drawn)
+    texts = [" ".join(f"x{i}" if i % 4 == 3 and i // 4 in chosen else f"w{i}" for i in range(151)) for chosen in edits]
+    compared, similar = [], near_duplicates.similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "similar", counted)
+    # A chain of small steps, which must not be lost.
+    chain = [" ".join(f"y{i}" if i < 3 * step else f"v{i}" for i in range(151)) for step in range(12)]
+    # Unlike texts, so that the shingles of the copies stay rare enough to count fully.
+    others = [" ".join(f"z{i}of{n}" for i in range(6)) for n in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + chain + others)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert len({found[i] for i in range(len(texts))}) == len(texts) > 50
+    assert len({found[i] for i in range(len(texts), len(texts + chain))}) == 1
+    assert sum(compared[1:]) < len(texts)
+
+
 def test_components_of_few_and_many_links(spark, monkeypatch):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(40) if i % 10 != 9] + [("005", "003"), ("000", "000")]
     table = near_duplicates.stored(spark.createDataFrame(links, "a string, b string"), "test-links")

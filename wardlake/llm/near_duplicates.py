@@ -9,13 +9,15 @@ by their weighted Jaccard similarity; verified links are joined into classes.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.common import read_table, stored, with_row_keys
@@ -28,6 +30,9 @@ BANDS, ROWS = 10, 3
 # Texts of buckets that the first comparisons leave in several classes are drawn anew in longer bands: a pair at 0.8 still
 # shares one in 99.5 % of cases, one at 0.6 in a fifth instead of nine tenths.
 FINE_BANDS, FINE_ROWS = 60, 11
+# Two bits of each of these draws are kept.  At 0.8 they differ in 99 of 660 draws on average, and in more than 132 for one pair
+# in several thousand; at 0.7 nine pairs in ten differ in more.
+MOST_DIFFERENT = 132
 HASH_BITS = 44
 # Document frequencies are counted in this many hashed buckets.  Only shingles
 # in more than a third of all documents weigh less, and at that size the other
@@ -103,9 +108,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.minimum(1, np.log(share) / np.log(FULL_WEIGHT_SHARE)).astype(np.float32)
 
 
-def band_keys(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray = _MULTIPLIERS,
-              length: int = ROWS) -> np.ndarray:
-    """(text, band); only for texts with shingles."""
+def sample(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The shingles drawn, (draw, text); only for texts with shingles."""
     draws, starts, size = [], offsets[:-1], np.diff(offsets)
     special = np.flatnonzero(weights != 1)
     log_weight = np.log(weights[special])
@@ -120,15 +124,36 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, mult
             drawn[special] += step.astype(np.int64).astype(np.uint64) << np.uint64(HASH_BITS)
         least = np.repeat(np.minimum.reduceat(value, starts), size)
         draws.append(np.minimum.reduceat(np.where(value == least, drawn, np.uint64(2 ** 64 - 1)), starts))
+    return np.stack(draws)
+
+
+def band_keys(draws: np.ndarray, length: int) -> np.ndarray:
+    """(text, band)"""
     keys = []
-    for band in range(len(multipliers) // length):
-        key = np.full(len(starts), band, np.uint64)
+    for band in range(len(draws) // length):
+        key = np.full(draws.shape[1], band, np.uint64)
         for draw in draws[band * length:(band + 1) * length]:
             key = _mix(key * PRIME + draw)
         keys.append(key.view(np.int64))
     return np.stack(keys, 1)
 
 
+def draw_bits(draws: np.ndarray) -> np.ndarray:
+    """Two bits of each draw, (text, word): the first half of the words holds
+    the upper bits, the second half the lower ones."""
+    padded = np.zeros((-(-len(draws) // 64) * 64, draws.shape[1]), np.uint64)
+    padded[:len(draws)] = _mix(draws) >> np.uint64(62)
+    halves = [np.ascontiguousarray(np.packbits((padded & np.uint64(bit)).astype(bool), axis=0).T).view(np.int64) for bit in (2, 1)]
+    return np.concatenate(halves, 1)
+
+
+def different_draws(a: str, b: str) -> Column:
+    """In how many draws the ``draw_bits`` of two columns differ."""
+    half = -(-FINE_BANDS * FINE_ROWS // 64)
+    return reduce(operator.add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]).bitwiseOR(F.col(a)[i + half].bitwiseXOR(F.col(b)[i + half])))
+                                 for i in range(half)])
+
+
 def sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """``doc_id``, ``node`` (checksum of the text) and ``bands`` (none for a
     text under five words)."""
@@ -142,7 +167,7 @@ def sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
             keys = np.empty(0, np.int64)
             if len(there):
                 weights = (times * shared.value[_bucket(hashes)]).astype(np.float32)
-                keys = band_keys(hashes, weights, np.append(offsets[there], offsets[-1])).ravel()
+                keys = band_keys(sample(hashes, weights, np.append(offsets[there], offsets[-1]), _MULTIPLIERS), ROWS).ravel()
                 size[there + 1] = BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["node"], pa.ListArray.from_arrays(pa.array(np.cumsum(size, dtype=np.int32)), pa.array(keys))],
@@ -230,23 +255,24 @@ def shared_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
             .select("node", "weight", (F.col("weight") - F.coalesce("alone", F.lit(0.0))).alias("shared")))
 
 
-def fine_buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``key`` and ``node`` of the long bands that several of ``texts`` share,
-    and ``n``, how many do."""
+def fine_draws(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``node``, its long bands ``keys``, and ``bits`` of its draws."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
+    def lists(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, times, offsets = shingles(batch["text"])
             there = np.flatnonzero(np.diff(offsets))
             if len(there):
                 weights = (times * shared.value[_bucket(hashes)]).astype(np.float32)
-                keys = band_keys(hashes, weights, np.append(offsets[there], offsets[-1]), _FINE_MULTIPLIERS, FINE_ROWS)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), batch["node"].take(pa.array(np.repeat(there, FINE_BANDS)))],
-                                                 names=["key", "node"])
+                draws = sample(hashes, weights, np.append(offsets[there], offsets[-1]), _FINE_MULTIPLIERS)
+                yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(there)), lists(band_keys(draws, FINE_ROWS)), lists(draw_bits(draws))],
+                                                 names=["node", "keys", "bits"])
 
-    drawn = stored(texts.select("node", "text").mapInArrow(draw, "key long, node string"), "fine-bands")
-    return drawn.join(drawn.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    return texts.select("node", "text").mapInArrow(draw, "node string, keys array<long>, bits array<long>")
 
 
 def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -257,7 +283,9 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     classes, its texts are drawn anew in longer bands, which unlike texts seldom
     share.  The next texts of these new buckets are compared with those of other
     classes, three times as many in each pass, until every pair in a bucket is in
-    one class, has been compared, or has too little shared weight to be similar.
+    one class, has been compared, or cannot be similar: by its shared weight, or
+    as too many of its draws differ.  Without that, a large group of texts that
+    are nearly similar would be compared pair by pair.
     Small passes save comparisons only while classes merge; after one without a
     new link the next is larger.
     """
@@ -276,19 +304,22 @@ def link_texts(buckets: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     left = stored(texts.join(in_split_buckets(buckets).select("node").distinct(), "node"), "open-texts")
     weights = shared_weights(left, idf)
     hopeful = weights.where(F.col("shared") >= SIMILARITY * F.col("weight") - 1e-6)
-    fine = stored(fine_buckets(left.join(hopeful.select("node"), "node"), idf), "fine-buckets")
+    drawn = stored(fine_draws(left.join(hopeful.select("node"), "node"), idf), "fine-draws")
+    bands = drawn.select("node", F.explode("keys").alias("key"))
+    fine = stored(bands.join(bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "fine-buckets")
     company = fine.groupBy("node").agg(F.sum("n").alias("company"))
-    members = stored(fine.join(hopeful, "node").join(company, "node").withColumn("place", F.expr(
-        "row_number() over (partition by key order by company desc, node desc)")).drop("company", "n"), "open-buckets")
+    ranked = fine.join(company, "node").withColumn("place", F.expr("row_number() over (partition by key order by company desc, node desc)"))
+    members = stored(ranked.select("key", "node", "place").join(hopeful, "node").join(drawn.select("node", "bits"), "node"), "open-buckets")
     placed = stored(in_split_buckets(members), "open-buckets")
     low, high = 1, 3
     while not placed.where(F.col("place") > low).isEmpty():
         centre = placed.where(F.col("place").between(low, high)).select(
-            "key", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "place", "weight", "shared")])
+            "key", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "place", "weight", "shared", "bits")])
         # A similarity s needs a common weight of s / (1 + s) of both weights.
         enough = F.least("shared", "shared_a") >= SIMILARITY / (1 + SIMILARITY) * (F.col("weight") + F.col("weight_a")) - 1e-6
         pairs = (placed.join(centre, (placed["key"] == centre["key"]) & (F.col("place") > F.col("place_a"))
-                             & (F.col("root") != F.col("root_a")) & enough)
+                             & (F.col("root") != F.col("root_a")) & enough
+                             & (different_draws("bits", "bits_a") <= MOST_DIFFERENT))
                  .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
         found = stored(similar(pairs, texts, idf), "similar")
         if found.isEmpty():
