@@ -7,12 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wardlake.llm import (decontamination, language, near_duplicates, packing, personal_data, quality, repeated_text, sharding,
-                          token_files, warc)
+                          token_files, tokens, warc)
 from wardlake.llm.common import tokenizer_file
 from wardlake.llm.tokens import Encoder
 
@@ -188,6 +189,17 @@ def test_language_of_odd_texts(docs, rows):
     assert [found[i]["lang_pred"] for i in (0, 4, 5, 7)] == ["en", "und", "und", "und"]
 
 
+def test_new_chunks_are_encoded_in_batches(monkeypatch):
+    encoder, learned = tokens.Encoder(tokenizer_file()), []
+    texts = pa.array([" ".join("ab" + chr(97 + i // 12) + chr(97 + i % 12) for i in range(120)), "abcd again"])
+    ids, offsets = tokens.Encoder(tokenizer_file()).encode(texts)
+    learn = encoder._learn
+    monkeypatch.setattr(tokens, "LEARNED_AT_ONCE", 50)
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(len(words)), learn(words)))
+    again, starts = encoder.encode(texts)
+    assert max(learned) == 50 and again.tolist() == ids.tolist() and starts.tolist() == offsets.tolist()
+
+
 def test_near_duplicate_classes(docs, rows):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert [found[i] for i in (0, 1, 2, 3, 4, 5, 6)] == [0, 0, 0, 3, 4, 4, 6]
