@@ -110,6 +110,19 @@ def test_quality_measures(docs, rows):
     assert found[0]["kept"] and not found[4]["kept"] and found[9]["base_failed"]
 
 
+def test_quality_counts_of_odd_texts(spark):
+    texts = [None, "", " \t\n\x0b\x0c\r", "a\n \t\n\na\r\n\u00a0\n\u00a0", "#*$%&|<> !! a|b&&c ^-[] !", "THE The İ the\u2003of ſ", "Река the лёд"]
+    docs = spark.createDataFrame([*[(i, t) for i, t in enumerate(texts)], (None, "a!"), (4, texts[4])], "doc_id long, text string")
+    columns = ["n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_stop_words"]
+    found = quality.apply_rules(docs)
+    want = {0: (0, 0, 0, 0, 0, 0, 0), 1: (0, 0, 0, 0, 0, 0, 0), 2: (0, 0, 0, 0, 0, 0, 0), 3: (4, 4, 0, 0, 4, 1, 0),
+            4: (5, 21, 11, 3, 1, 0, 0), 5: (5, 14, 0, 0, 1, 0, 2), 6: (3, 10, 0, 0, 1, 0, None), None: (1, 2, 0, 1, 1, 0, 0)}
+    rows = found.select("doc_id", *columns).collect()
+    assert len(rows) == len(texts) + 2 and {r["doc_id"]: tuple(r)[1:] for r in rows} == want
+    # translate looks every character up by itself, which is slow on long texts.
+    assert "translate(" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_items_are_found_whole(spark, docs, rows):
     items = spark.createDataFrame([(1, prose(2, 30).upper()), (2, prose(99, 30)), (3, "the"), (4, None)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, items).collect()}

@@ -39,26 +39,23 @@ SYMBOLS = "#*$%&|<>"
 
 
 def _count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{chars}]+", ""))
 
 
-def _latin(text: Column) -> Column:
+def _latin(text: Column, word_chars: Column) -> Column:
     """Whether fewer than half of the characters need more than one byte of
     UTF-8, as accents in Latin script do."""
-    return 2 * (F.octet_length(text) - F.length(text)) <= F.length(F.translate(text, SPACE, ""))
+    return 2 * (F.octet_length(text) - F.length(text)) <= word_chars
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """``n_repeat_words``: words inside windows of eight words that occur twice
     or more in their text.  Windows are compared by 64-bit hashes; texts
     without a repeated window skip the search for its places."""
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    for width in (1, 2, 4):  # hashes of 2, 4 and 8 words from those of half as many
-        docs = docs.withColumn("hashes", hashes)
-        there = F.greatest(F.size("hashes") - width, F.lit(0))
-        hashes = F.zip_with(F.slice("hashes", F.lit(1), there), F.slice("hashes", F.lit(width + 1), there),
-                            lambda a, b: F.xxhash64(a, b))
-    docs = docs.withColumn("hashes", hashes)
+    docs = docs.withColumn("word_hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    windows = F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))
+    docs = docs.withColumn("hashes", F.transform(F.slice("word_hashes", F.lit(1), windows), lambda h, i: F.xxhash64(
+        h, *[F.get(F.col("word_hashes"), i + k) for k in range(1, WINDOW)]))).drop("word_hashes")
     repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
     docs = docs.withColumn("sorted", F.when(repeats, F.sort_array(
         F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -75,18 +72,18 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that rules refer to, of each whole text."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.filter(
-        F.split(text, "[ \\t-\\r]+"), lambda w: w != "").alias("words"), F.filter(
-        F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACE, "")) > 0).alias("lines"))
-    docs = _repeated_words(docs)
+    docs = docs.select("doc_id", text.alias("text"),
+                       F.array_remove(F.split(text, "[ \\t-\\r]+"), "").alias("words"),
+                       F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(SPACE)) != "").alias("lines"))
+    docs = _repeated_words(docs.withColumn("word_chars", F.length(F.array_join("words", ""))))
     return docs.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
+        F.col("word_chars").cast("long").alias("word_chars"),
         _count_chars(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.size("lines").cast("long").alias("n_lines"),
         _count_chars(F.col("text"), "!").cast("long").alias("n_exclamations"),
-        F.when(_latin(F.col("text")), F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long")).alias("n_stop_words"))
+        F.when(_latin(F.col("text"), F.col("word_chars")), F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long")).alias("n_stop_words"))
 
 
 def apply_rules(docs: DataFrame, thresholds: list[tuple[str, str, str, float, float]] = THRESHOLDS) -> DataFrame:
