@@ -150,6 +150,14 @@ def test_license_notices_with_changed_words(docs):
     assert by_text["Apache License, Version 2.0 / "][0] == "apache-2,cc-by-nc"
 
 
+def test_only_license_windows_become_rows(docs, texts):
+    found = licenses.find_licenses(docs)
+    rows = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate inline(concat(" in line]
+    assert len(rows) == 1 and "filter(transform(" in rows[0]
+    nothing = licenses.find_licenses(docs, [], []).collect()
+    assert len(nothing) == len(texts) + 1 and {(r["n_base"], r["labels"], r["score"]) for r in nothing} == {(0, "", 0.0)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([(1, "river")], "item_id long, text string")

op13: only words that can start a licence notice become rows

Symptom: The licence search took 517 CPU seconds per GB of text, nearly all of it in the JVM and in the one stage that reads the texts.
Evidence: Every word of every text became a row, was joined to the notices and grouped, though few of them are in any notice. Dropping them only after the join made no difference beyond noise.
Fix: The hashes of the notices' windows are read first, and other windows are dropped while they are still in the text's array. The join and the vote on the rest stay as they were.
Effect: at 0.6 GB of input CPU 416 -> 270 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 2872 -> 1610 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 67 -> 41 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 191 -> 197 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -102,9 +102,12 @@ def find_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
     # Equal rows are worked on together and told apart at the end by their number.
     row = ["doc_id", "text_hash", "n_words"]
     hashed = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), _words(F.col("text")).alias("words"))
-    places = hashed.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline(F.concat(F.expr(_ROW), _windows("words"))))
-    table = F.broadcast(notice_windows(docs.sparkSession, phrases, notices))
-    votes = places.join(table.withColumnRenamed("hash", "notice_hash"), F.expr("hash = notice_hash and word = notice_word"), "left")
+    table = notice_windows(docs.sparkSession, phrases, notices)
+    # Few windows of a text are in any notice; only these become rows.
+    known = [r["hash"] for r in table.select("hash").distinct().collect()]
+    matching = F.filter(_windows("words"), lambda window: window["hash"].isin(known))
+    places = hashed.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline(F.concat(F.expr(_ROW), matching)))
+    votes = places.join(F.broadcast(table).withColumnRenamed("hash", "notice_hash"), F.expr("hash = notice_hash and word = notice_word"), "left")
     diagonals = votes.groupBy(*row, "notice", "label", "phrase", "windows", (F.col("place") - F.col("notice_place")).alias("start")).agg(
         F.expr("bit_or(shiftleft(1L, notice_place))").alias("mask"), F.expr("count_if(place is null)").alias("copies"))
 
